@@ -21,6 +21,8 @@ from blazeline.operators.casualties import (
     yearly_casualty_codes as _yearly_casualty_codes,
 )
 from blazeline.plans import current, era_a, era_b, era_c, historical, profiles, quality, series
+from blazeline.plans import exports as exports_plan
+from blazeline.sources import exports as exports_source
 from blazeline.sources.feed import flatten_feed_records as _flatten, quarantine_feed_records
 from blazeline.sources.sinks import write_version
 from blazeline.sources.tables import scan_table
@@ -390,3 +392,43 @@ PRESENCE_TABLES = ["imsr_informations", "imsr_structures", "imsr_incidents",
 
 def yearly_column_presence(spark: SparkSession, root: str) -> DataFrame:
     return profiles.column_presence({n: _t(spark, root, n) for n in PRESENCE_TABLES})
+
+
+# ---------------------------------------------------------------- raw exports
+
+def _export_files(spark, root):
+    return _t(spark, root, "archive_exports")
+
+
+def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Raw export files with their year and logical table name."""
+    return exports_source.archive_manifest(_export_files(spark, root))
+
+
+def export_schema_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Header column names declared by every export file."""
+    return exports_source.schema_catalog(_export_files(spark, root))
+
+
+def convert_archive_exports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Convert the CSV exports to per-table, per-year text tables; one status row per file."""
+    out_root = out_root or new_work_dir(spark, "exports")
+    status, _ = exports_plan.convert(spark, _export_files(spark, root), out_root)
+    return status
+
+
+def export_reports_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Exported 2024+ report files in the typed report schema."""
+    parsed = exports_plan.stage_parsed(spark, _export_files(spark, root),
+                                       new_work_dir(spark, "exports"))
+    return exports_plan.reports_typed(parsed)
+
+
+def harmonize_era_c_with_exports(spark: SparkSession, root: str,
+                                 as_of: dt.date = AS_OF) -> DataFrame:
+    """The 2013+ harmonization over the archive plus the converted 2024+ exports."""
+    out_root = new_work_dir(spark, "exports")
+    _, tables_root = exports_plan.convert(spark, _export_files(spark, root), out_root)
+    tables = {n: _t(spark, root, n) for n in exports_plan.LAYOUT_C_EXPORTS}
+    return exports_plan.harmonize_era_c_with_exports(spark, tables, tables_root,
+                                                     _t(spark, root, "fips_codes"), as_of)

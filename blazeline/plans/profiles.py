@@ -41,12 +41,14 @@ def report_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row, date column): the raw text and its parsed time."""
     parts = []
     for name, cols in REPORT_DATE_COLUMNS.items():
-        df = tables[name]
-        long = df.select("src_row", "data_year", *cols).unpivot(
-            ["src_row", "data_year"], cols, "column_name", "raw")
+        # Parse in wide form, then explode (column, raw, parsed) structs; this keeps
+        # the parser out of an Expand node.
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"),
+                                   parse_month_first_timestamp(c).alias("parsed"))
+                          for c in cols])
+        long = tables[name].select("src_row", "data_year", F.inline(cells))
         parts.append(long.select(F.lit(name).alias("table_name"), "src_row", "column_name",
-                                 "raw", parse_month_first_timestamp("raw").alias("parsed"),
-                                 "data_year"))
+                                 "raw", "parsed", "data_year"))
     return _union(parts)
 
 

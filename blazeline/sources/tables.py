@@ -59,6 +59,7 @@ def with_sequence(df: DataFrame) -> DataFrame:
     """
     if "_seq" in df.columns:
         return df
+    pos = F.col("src_row") if "src_row" in df.columns else F.lit(None)
     return df.withColumn(
         "_seq", F.struct(F.lit(0).alias("origin"), F.lit("").alias("path"),
-                         F.col("src_row").alias("pos")))
+                         pos.cast("bigint").alias("pos")))
