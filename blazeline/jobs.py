@@ -23,7 +23,8 @@ from blazeline.operators.casualties import (
 from blazeline.plans import current, era_a, era_b, era_c, historical, profiles, quality, series
 from blazeline.plans import exports as exports_plan
 from blazeline.sources import exports as exports_source
-from blazeline.sources.feed import flatten_feed_records as _flatten, quarantine_feed_records
+from blazeline.sources.feed import flatten_feed_records as _flatten
+from blazeline.sources.feed import quarantine_feed_records as _quarantine
 from blazeline.sources.sinks import write_version
 from blazeline.sources.tables import scan_table
 
@@ -168,6 +169,11 @@ def write_historical(spark: SparkSession, root: str, table_root: str | None = No
     return write_version(_historical(spark, root, order_as_text), table_root)
 
 
+def historical_table(spark: SparkSession, root: str) -> DataFrame:
+    """The historical incident table as a lazy plan (not written)."""
+    return _historical(spark, root)
+
+
 def build_historical(spark: SparkSession, root: str) -> DataFrame:
     """The written historical incident table (all three layouts, zero-cleaned)."""
     return spark.read.parquet(write_historical(spark, root))
@@ -192,8 +198,8 @@ def flatten_feed_records(spark: SparkSession, root: str) -> DataFrame:
     return _flatten(_records(spark, root))
 
 
-def quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_feed_records(_records(spark, root))
+def quarantine_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    return _quarantine(_records(spark, root))
 
 
 def latest_feed_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -432,3 +438,34 @@ def harmonize_era_c_with_exports(spark: SparkSession, root: str,
     tables = {n: _t(spark, root, n) for n in exports_plan.LAYOUT_C_EXPORTS}
     return exports_plan.harmonize_era_c_with_exports(spark, tables, tables_root,
                                                      _t(spark, root, "fips_codes"), as_of)
+
+
+# ---------------------------------------------------------------- streaming
+
+def refresh_current(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed feed snapshots into a versioned current table and return it.
+
+    The landing folder is ``root`` (files named ``feed_records*.parquet``); the
+    table, its audit rows and the stream checkpoint live in a fresh folder under
+    ``spark.checkpoint.dir``.
+    """
+    from blazeline.streaming import refresh
+
+    work_dir = work_dir or new_work_dir(spark, "current")
+    table_root = f"{work_dir}/table"
+    refresh.run_refresh(spark, root, table_root, f"{work_dir}/checkpoint",
+                        glob="feed_records*.parquet")
+    table = refresh.current_table(spark, table_root)
+    if table is None:
+        return current.current_table(_records(spark, root).limit(0))
+    return table
+
+
+def stream_archive_ingest(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Stream landed export files through the converter; one status row per file."""
+    from blazeline.streaming import ingest
+
+    work_dir = work_dir or new_work_dir(spark, "ingest")
+    ingest.run_ingest(spark, root, f"{work_dir}/out", f"{work_dir}/checkpoint",
+                      glob="archive_exports*.parquet")
+    return ingest.ingested_status(spark, f"{work_dir}/out")
