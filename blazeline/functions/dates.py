@@ -32,17 +32,19 @@ def parse_month_first_timestamp(c: Column | str) -> Column:
     """Parse month-first date-time text to ``timestamp_ntz``; anything else is null.
 
     Impossible dates (02/30), month 13, hours over 23 (over 12 with AM/PM),
-    minutes or seconds over 59, bare dates and words all give null.
+    minutes or seconds over 59, bare dates and words all give null. One
+    validating match, then one split into the seven parts.
     """
     t = normalize_space(_col(c))
+    parts = F.split(t, "[/: ]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i)
+        return F.get(parts, i)
 
-    month, day = part(1).try_cast("int"), part(2).try_cast("int")
-    year = _pivot_year(part(3))
-    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
-    marker = F.upper(part(7))
+    month, day = part(0).try_cast("int"), part(1).try_cast("int")
+    year = _pivot_year(part(2))
+    hour, minute, second = part(3).try_cast("int"), part(4).try_cast("int"), part(5).try_cast("int")
+    marker = F.upper(F.coalesce(part(6), F.lit("")))
     hour24 = (
         F.when(marker == "", hour)
         .when(hour <= 12, (hour % 12) + F.when(marker == "PM", 12).otherwise(0))
@@ -57,14 +59,11 @@ def parse_month_first_timestamp(c: Column | str) -> Column:
 def parse_month_first_date(c: Column | str) -> Column:
     """Parse month-first date text without a time (``M/D/YYYY`` or ``M/D/YY``) to a date."""
     t = normalize_space(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_PATTERN, i)
-
+    parts = F.split(t, "/")
     ts = F.try_make_timestamp_ntz(
-        _pivot_year(part(3)),
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
+        _pivot_year(F.get(parts, 2)),
+        F.get(parts, 0).try_cast("int"),
+        F.get(parts, 1).try_cast("int"),
         F.lit(0),
         F.lit(0),
         F.lit(0).cast("decimal(8,6)"),

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of any Unicode white space (spaces, tabs, no-break spaces, ...).
-# Spark's own trim() removes only the ASCII space.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair
+# space (U+2000-U+200A), line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space. Spark's trim() removes only the
+# ASCII space; btrim() with this set trims them all without a regular expression.
+UNICODE_WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                       + "".join(chr(c) for c in range(0x2000, 0x200B))
+                       + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -16,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 def normalize_space(c: Column | str) -> Column:
     """Trim Unicode white space at both ends; inner spacing is kept."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -81,12 +81,23 @@ def test_quarantine_and_numeric_reading(spark):
     assert [r.record_pos for r in quarantine_feed_records(records).collect()] == [3]
     nums = current.numeric_fields(records).collect()
     assert {r.fatalities for r in nums} == {2.0}
-    assert len(nums) == 8
+    assert len(nums) == 7  # nine records, one unreadable, one copy
 
 
-def _land(spark, folder, snapshots, name):
-    df = spark.createDataFrame([r for s in snapshots for r in s], FEED)
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+def _land(folder, snapshots, name):
+    """Land one Parquet file of feed records, as an upstream fetch would."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(folder, exist_ok=True)
+    rows = [r for s in snapshots for r in s]
+    table = pa.table({
+        "snapshot_id": pa.array([r[0] for r in rows], pa.int64()),
+        "landed_at": pa.array([r[1] for r in rows], pa.timestamp("us")),
+        "record_pos": pa.array([r[2] for r in rows], pa.int64()),
+        "record": pa.array([r[3] for r in rows], pa.string()),
+    })
+    pq.write_table(table, os.path.join(folder, name))
 
 
 def test_stream_applies_each_snapshot_once(spark, scratch):
@@ -94,11 +105,11 @@ def test_stream_applies_each_snapshot_once(spark, scratch):
     table = os.path.join(scratch, "table")
     ckpt = os.path.join(scratch, "checkpoint")
     s1, s2, s3 = _snapshots()
-    _land(spark, landing, [s1], "feed_records_1.parquet")
+    _land(landing, [s1], "feed_records_1.parquet")
     refresh.run_refresh(spark, landing, table, ckpt, glob="feed_records*")
     first = sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
-    _land(spark, landing, [s2], "feed_records_2.parquet")
-    _land(spark, landing, [s3], "feed_records_3.parquet")
+    _land(landing, [s2], "feed_records_2.parquet")
+    _land(landing, [s3], "feed_records_3.parquet")
     refresh.run_refresh(spark, landing, table, ckpt, glob="feed_records*")
     final = sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
     records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
@@ -107,7 +118,7 @@ def test_stream_applies_each_snapshot_once(spark, scratch):
     audit = {r.snapshot_id: r.status for r in refresh.read_audit(spark, table).collect()}
     assert audit == {1: "applied", 2: "rejected", 3: "applied"}
     # A replayed landing of an old snapshot changes nothing.
-    _land(spark, landing, [s1], "feed_records_replay.parquet")
+    _land(landing, [s1], "feed_records_replay.parquet")
     refresh.run_refresh(spark, landing, table, ckpt, glob="feed_records*")
     again = sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
     assert again == final
