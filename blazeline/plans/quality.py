@@ -103,7 +103,13 @@ def fences(quartiles: DataFrame) -> DataFrame:
 
 
 def box_stats(long: DataFrame, approx: bool = False) -> DataFrame:
-    """Per (year, name): n, n_dropped, whiskers, quartiles and outlier count."""
+    """Per (year, name): n, n_dropped, whiskers, quartiles and outlier count.
+
+    The measures feed three branches (counts, quartiles, whiskers), so they are
+    materialized once with a reliable checkpoint in the shared checkpoint folder
+    instead of recomputing the whole incident series for each branch.
+    """
+    long = long.checkpoint()
     quart = approx_log_quartiles(long) if approx else exact_log_quartiles(long)
     stats = fences(quart)
     lv, value = F.col("lv"), F.col("value")
@@ -125,8 +131,8 @@ def box_stats(long: DataFrame, approx: bool = False) -> DataFrame:
 
 def outlier_rows(series: DataFrame) -> DataFrame:
     """Incident values outside the yearly fences (values on a fence are inside)."""
-    long = unpivot_measures(series, with_id=True)
-    stats = fences(exact_log_quartiles(unpivot_measures(series)))
+    long = unpivot_measures(series, with_id=True).checkpoint()
+    stats = fences(exact_log_quartiles(long))
     pos = _positive_logs(long).join(stats, ["year", "name"])
     return (pos.where((F.col("lv") < F.col("lo_fence")) | (F.col("lv") > F.col("hi_fence")))
             .select("year", "name", "ics_id", "value"))

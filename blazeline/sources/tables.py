@@ -29,7 +29,24 @@ def scan_table(spark: SparkSession, root: str, name: str,
     df = spark.read.parquet(table_path(root, name))
     if years is not None:
         df = df.where(F.col("data_year").between(years[0], years[1]))
-    return df
+    return spread_coarse_scan(spark, df)
+
+
+def spread_coarse_scan(spark: SparkSession, df: DataFrame, key: str = "src_row") -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has task slots.
+
+    A table stored as one large row group is read by a single task, and every
+    per-row expression before the first shuffle (date parsing, id building) would
+    run on one core. Large archives have many splits and pass through unchanged.
+    The key is the table's unique row number, so the spread is even; only the
+    columns the plan needs are shuffled (column pruning passes the repartition).
+    """
+    if key not in df.columns:
+        return df
+    slots = spark.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
 
 
 def scan_yearly_extracts(spark: SparkSession, root: str, names: Sequence[str],
