@@ -432,3 +432,347 @@ WHERE ics_id IS NOT NULL AND ics_id <> ''
 
 BUILD_HISTORICAL = _historical()
 BUILD_HISTORICAL_TEXT_ORDER = _historical(as_text=True)
+
+# ---------------------------------------------------------------- current feed
+
+_FEED_FIELDS = [
+    "INCIDENT_NUMBER", "INCIDENT_NAME", "DISCOVERY_DATE", "SUBMITTED_DATE",
+    "DISP_INC_AREA", "DISP_INC_AREA_UNIT", "FATALITIES", "INJURIES_TO_DATE",
+    "INJURIES_THIS_REP_PERIOD", "STRUCTURES_DESTROYED_COUNT",
+    "STRUCTURES_THREATENED_COUNT", "PROJECTED_FINAL_IM_COST", "POO_LATITUDE",
+    "POO_LONGITUDE", "STATE", "POO_COUNTY", "COMPLEX_FLAG",
+]
+_IS_OBJECT = ("(CASE WHEN json_valid(record) THEN json_type(CAST(record AS JSON)) = 'OBJECT' "
+              "ELSE false END)")
+
+FLATTEN_FEED_RECORDS = (
+    "SELECT snapshot_id, landed_at, record_pos, "
+    + ", ".join(f"json_extract_string(record, '$.{f}') AS {f.lower()}" for f in _FEED_FIELDS)
+    + f" FROM feed_records WHERE {_IS_OBJECT}")
+
+QUARANTINE_FEED_RECORDS = f"""
+SELECT DISTINCT ON (snapshot_id, record_pos) snapshot_id, landed_at, record_pos, record
+FROM feed_records WHERE NOT {_IS_OBJECT}
+"""
+
+_FEED_KEYED = f"""
+SELECT *, {date_only('discovery_date')} AS _discovery,
+       {ics_id(date_only('discovery_date'), 'incident_number', 'incident_name')} AS ics_id,
+       {ts('submitted_date')} AS submitted_at
+FROM ({FLATTEN_FEED_RECORDS})
+"""
+
+_FEED_LATEST = _latest(_FEED_KEYED, "snapshot_id, ics_id", "submitted_date", "submitted_at",
+                       "record_pos DESC", False)
+
+LATEST_FEED_REPORTS = f"SELECT snapshot_id, ics_id, record_pos FROM ({_FEED_LATEST})"
+
+CHECK_FEED_AREA_UNITS = f"""
+SELECT s.snapshot_id, coalesce(c.n, 0) AS latest_reports, coalesce(c.bad, 0) AS bad_units,
+       coalesce(c.bad, 0) = 0 AS passed
+FROM (SELECT DISTINCT snapshot_id FROM feed_records) s
+LEFT JOIN (SELECT snapshot_id, count(*) AS n,
+                  count(*) FILTER (WHERE disp_inc_area_unit IS DISTINCT FROM 'Acres') AS bad
+           FROM ({_FEED_LATEST}) GROUP BY snapshot_id) c ON s.snapshot_id = c.snapshot_id
+"""
+
+
+def _greatest_present(a: str, b: str) -> str:
+    return f"(CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} ELSE greatest({a}, {b}) END)"
+
+
+_FEED_ROWS = f"""
+SELECT snapshot_id, ics_id, CAST(_discovery AS DATE) AS ics_wildfire_ignition_date,
+  trunc({lenient('fatalities')}) AS ics_wildfire_fatalities_tot,
+  {_greatest_present(lenient('injuries_to_date'), lenient('injuries_this_rep_period'))}
+    AS ics_wildfire_injuries_tot,
+  incident_name AS ics_name, {lenient('disp_inc_area')} * {ACRE} AS ics_wildfire_area,
+  {lenient('structures_destroyed_count')} AS ics_wildfire_struct_destroyed,
+  {lenient('structures_threatened_count')} AS ics_wildfire_struct_threatened,
+  {dms('poo_latitude')} AS ics_wildfire_poo_lat, {dms('poo_longitude')} AS ics_wildfire_poo_lon,
+  state AS ics_state, poo_county AS ics_county,
+  {lenient('projected_final_im_cost')} AS ics_wildfire_cost,
+  complex_flag = 'X' AS ics_complex
+FROM ({_FEED_LATEST})
+"""
+
+_BASE_COLS = ("ics_id, ics_wildfire_ignition_date, ics_wildfire_fatalities_tot, "
+              "ics_wildfire_injuries_tot, ics_name, ics_wildfire_area, "
+              "ics_wildfire_struct_destroyed, ics_wildfire_struct_threatened, "
+              "ics_wildfire_poo_lat, ics_wildfire_poo_lon, ics_state, ics_county, "
+              "ics_wildfire_cost, ics_complex")
+
+_APPLIED = f"(SELECT snapshot_id FROM ({CHECK_FEED_AREA_UNITS}) WHERE passed)"
+
+HARMONIZE_CURRENT_SNAPSHOT = f"""
+SELECT {_BASE_COLS} FROM ({_FEED_ROWS})
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM feed_records)
+"""
+
+UPSERT_SNAPSHOT = f"""
+WITH r AS ({_FEED_ROWS}),
+     s AS (SELECT max(snapshot_id) AS s FROM feed_records),
+     p AS (SELECT max(snapshot_id) AS p FROM feed_records, s WHERE snapshot_id < s.s)
+SELECT {_BASE_COLS} FROM r, s WHERE r.snapshot_id = s.s
+UNION ALL
+SELECT {_BASE_COLS} FROM r, p WHERE r.snapshot_id = p.p
+  AND ics_id NOT IN (SELECT ics_id FROM r, s WHERE r.snapshot_id = s.s)
+"""
+
+_CURRENT_STATE = f"""
+SELECT * FROM ({_FEED_ROWS}) WHERE snapshot_id IN {_APPLIED}
+QUALIFY row_number() OVER (PARTITION BY ics_id ORDER BY snapshot_id DESC) = 1
+"""
+
+CURRENT_TABLE = f"SELECT {_BASE_COLS} FROM ({_CURRENT_STATE})"
+
+CURRENT_SNAPSHOT_CHANGES = f"""
+WITH ids AS (SELECT DISTINCT snapshot_id, ics_id FROM ({_FEED_ROWS})
+             WHERE snapshot_id IN {_APPLIED}),
+     c AS ({CHECK_FEED_AREA_UNITS})
+SELECT c.snapshot_id,
+  CASE WHEN c.passed THEN 'applied' ELSE 'rejected' END AS status,
+  CASE WHEN c.passed THEN (SELECT count(*) FROM ids i WHERE i.snapshot_id = c.snapshot_id
+       AND NOT EXISTS (SELECT 1 FROM ids j WHERE j.ics_id = i.ics_id AND j.snapshot_id < c.snapshot_id))
+       ELSE 0 END AS new_ids,
+  CASE WHEN c.passed THEN (SELECT count(*) FROM ids i WHERE i.snapshot_id = c.snapshot_id
+       AND EXISTS (SELECT 1 FROM ids j WHERE j.ics_id = i.ics_id AND j.snapshot_id < c.snapshot_id))
+       ELSE 0 END AS replaced_ids,
+  (SELECT count(DISTINCT ics_id) FROM ids j WHERE j.snapshot_id < c.snapshot_id)
+  - CASE WHEN c.passed THEN (SELECT count(*) FROM ids i WHERE i.snapshot_id = c.snapshot_id
+       AND EXISTS (SELECT 1 FROM ids j WHERE j.ics_id = i.ics_id AND j.snapshot_id < c.snapshot_id))
+       ELSE 0 END AS retained_ids,
+  (SELECT count(DISTINCT ics_id) FROM ids j WHERE j.snapshot_id <= c.snapshot_id) AS total_ids
+FROM c
+"""
+
+RETAINED_INCIDENTS = f"""
+SELECT ics_id, snapshot_id AS last_snapshot_id FROM ({_CURRENT_STATE})
+WHERE snapshot_id < (SELECT max(snapshot_id) FROM ({_CURRENT_STATE}))
+"""
+
+LATEST_REPORT_ACROSS_SNAPSHOTS = (
+    "SELECT ics_id, snapshot_id, record_pos, submitted_at FROM ("
+    + _latest(_FEED_KEYED, "ics_id", "submitted_date", "submitted_at",
+              "snapshot_id DESC, record_pos DESC", False) + ")")
+
+_FEED_DISTINCT = f"SELECT DISTINCT ON (snapshot_id, record_pos) * FROM ({FLATTEN_FEED_RECORDS})"
+
+FEED_NUMERIC_FIELDS = f"""
+SELECT snapshot_id, record_pos, trunc({lenient('fatalities')}) AS fatalities,
+  {lenient('injuries_to_date')} AS injuries_to_date,
+  {lenient('injuries_this_rep_period')} AS injuries_this_rep_period,
+  {_greatest_present(lenient('injuries_to_date'), lenient('injuries_this_rep_period'))} AS injuries_tot,
+  {lenient('disp_inc_area')} AS disp_inc_area,
+  {lenient('structures_destroyed_count')} AS structures_destroyed_count,
+  {lenient('structures_threatened_count')} AS structures_threatened_count,
+  {lenient('projected_final_im_cost')} AS projected_final_im_cost
+FROM ({_FEED_DISTINCT})
+"""
+
+FEED_DMS_COORDINATES = f"""
+SELECT snapshot_id, record_pos, {dms('poo_latitude')} AS lat, {dms('poo_longitude')} AS lon
+FROM ({_FEED_DISTINCT})
+"""
+
+# ---------------------------------------------------------------- full series
+
+_NULL_C_CUR = _NULL_C
+
+ALL_INCIDENTS = f"""
+SELECT * FROM ({BUILD_HISTORICAL})
+UNION ALL BY NAME
+SELECT {_BASE_COLS}, {_NULL_C_CUR} FROM ({_CURRENT_STATE})
+"""
+
+STATE_YEAR_LOSSES = f"""
+SELECT ics_state, CAST(year(ics_wildfire_ignition_date) AS INT) AS year, count(*) AS incidents,
+  sum(ics_wildfire_area) AS area_km2, sum(ics_wildfire_struct_destroyed) AS struct_destroyed,
+  sum(ics_wildfire_fatalities_tot) AS fatalities
+FROM ({ALL_INCIDENTS}) GROUP BY ALL
+"""
+
+LARGEST_FIRES_PER_YEAR = f"""
+SELECT year, CAST(rank AS INT) AS rank, ics_id, ics_name, ics_state, area_km2 FROM (
+  SELECT CAST(year(ics_wildfire_ignition_date) AS INT) AS year,
+    row_number() OVER (PARTITION BY year(ics_wildfire_ignition_date)
+                       ORDER BY ics_wildfire_area DESC, ics_id ASC) AS rank,
+    ics_id, ics_name, ics_state, ics_wildfire_area AS area_km2
+  FROM ({ALL_INCIDENTS})
+  WHERE ics_wildfire_ignition_date IS NOT NULL AND ics_wildfire_area IS NOT NULL)
+WHERE rank <= 10
+"""
+
+CURRENT_HISTORICAL_OVERLAP = f"""
+SELECT h.ics_id, h.historical_rows, h.historical_area, c.ics_wildfire_area AS current_area
+FROM (SELECT ics_id, count(*) AS historical_rows, max(ics_wildfire_area) AS historical_area
+      FROM ({BUILD_HISTORICAL}) GROUP BY ics_id) h
+JOIN ({_CURRENT_STATE}) c ON h.ics_id = c.ics_id
+"""
+
+_SOURCES = f"""
+SELECT 'A' AS source, ics_id, ics_wildfire_ignition_date, ics_wildfire_area FROM ({HARMONIZE_ERA_A})
+UNION ALL SELECT 'B', ics_id, ics_wildfire_ignition_date, ics_wildfire_area FROM ({HARMONIZE_ERA_B})
+UNION ALL SELECT 'C', ics_id, ics_wildfire_ignition_date, ics_wildfire_area FROM ({HARMONIZE_ERA_C})
+UNION ALL SELECT 'current', ics_id, ics_wildfire_ignition_date, ics_wildfire_area
+  FROM ({_CURRENT_STATE})
+"""
+
+YEARLY_INCIDENT_COUNTS = f"""
+SELECT source, CAST(year(ics_wildfire_ignition_date) AS INT) AS year, count(*) AS rows,
+  count(DISTINCT ics_id) AS distinct_ids,
+  count(*) FILTER (WHERE ics_wildfire_area IS NOT NULL AND ics_wildfire_area <> 0) AS with_area
+FROM ({_SOURCES}) GROUP BY ALL
+"""
+
+CROSS_ERA_OVERLAP = f"""
+SELECT ics_id, list_sort(list(DISTINCT source)) AS sources, count(*) AS n_rows
+FROM ({_SOURCES}) GROUP BY ics_id HAVING count(DISTINCT source) >= 2
+"""
+
+_INCIDENT_COLS = [c.strip() for c in (
+    _BASE_COLS + ", ics_irwin_id, ics_wildfire_fatalities_civ, ics_wildfire_injuries_civ, "
+    "ics_wildfire_evacuation_tot, ics_wildfire_evacuation_civ").split(",")]
+
+YEARLY_NULL_PROFILE = " UNION ALL ".join(
+    f"SELECT CAST(year(ics_wildfire_ignition_date) AS INT) AS year, '{c}' AS column_name, "
+    f"count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM ({ALL_INCIDENTS}) GROUP BY ALL"
+    for c in _INCIDENT_COLS if c != "ics_id")
+
+_MEASURES = [
+    "ics_wildfire_fatalities_civ", "ics_wildfire_fatalities_tot", "ics_wildfire_area",
+    "ics_wildfire_struct_destroyed", "ics_wildfire_struct_threatened", "ics_wildfire_cost",
+    "ics_wildfire_evacuation_tot", "ics_wildfire_evacuation_civ", "ics_wildfire_injuries_tot",
+    "ics_wildfire_injuries_civ",
+]
+
+_LONG_WITH_ID = " UNION ALL ".join(
+    f"SELECT CAST(year(ics_wildfire_ignition_date) AS INT) AS year, '{m}' AS name, ics_id, "
+    f"CAST({m} AS DOUBLE) AS value FROM ({ALL_INCIDENTS})" for m in _MEASURES)
+
+UNPIVOT_MEASURES = f"SELECT year, name, value FROM ({_LONG_WITH_ID})"
+
+_QC_STATS = f"""
+SELECT year, name, count(*) FILTER (WHERE value > 0) AS n,
+  count(*) FILTER (WHERE value IS NULL OR value <= 0) AS n_dropped,
+  quantile_cont(ln(value), 0.25) FILTER (WHERE value > 0) AS lq1,
+  quantile_cont(ln(value), 0.5) FILTER (WHERE value > 0) AS lmed,
+  quantile_cont(ln(value), 0.75) FILTER (WHERE value > 0) AS lq3
+FROM ({UNPIVOT_MEASURES}) WHERE year IS NOT NULL GROUP BY year, name
+"""
+
+_QC_FENCES = f"""
+SELECT *, lq1 - 1.5 * (lq3 - lq1) AS lo_f, lq3 + 1.5 * (lq3 - lq1) AS hi_f FROM ({_QC_STATS})
+"""
+
+YEARLY_QC_PROFILE = f"""
+SELECT s.year, s.name, s.n, s.n_dropped,
+  (SELECT min(u.value) FROM ({UNPIVOT_MEASURES}) u WHERE u.year = s.year AND u.name = s.name
+     AND u.value > 0 AND ln(u.value) >= s.lo_f) AS whisker_low,
+  exp(s.lq1) AS q1, exp(s.lmed) AS median, exp(s.lq3) AS q3,
+  (SELECT max(u.value) FROM ({UNPIVOT_MEASURES}) u WHERE u.year = s.year AND u.name = s.name
+     AND u.value > 0 AND ln(u.value) <= s.hi_f) AS whisker_high,
+  (SELECT count(*) FROM ({UNPIVOT_MEASURES}) u WHERE u.year = s.year AND u.name = s.name
+     AND u.value > 0 AND (ln(u.value) < s.lo_f OR ln(u.value) > s.hi_f)) AS n_outliers
+FROM ({_QC_FENCES}) s
+"""
+
+QC_OUTLIER_INCIDENTS = f"""
+SELECT u.year, u.name, u.ics_id, u.value FROM ({_LONG_WITH_ID}) u
+JOIN ({_QC_FENCES}) s ON u.year = s.year AND u.name = s.name
+WHERE u.value > 0 AND (ln(u.value) < s.lo_f OR ln(u.value) > s.hi_f)
+"""
+
+# ---------------------------------------------------------------- archive profiles
+
+REPORT_HISTORY_SUMMARY = f"""
+SELECT layout, group_key, count(*) AS n_reports, min(t) AS first_report, max(t) AS last_report,
+  count(*) FILTER (WHERE t IS NULL) AS bad_times
+FROM (SELECT 'A' AS layout, ics_id AS group_key, _rt AS t FROM ({_ERA_A_REPORTS})
+      UNION ALL SELECT 'B', ics_id, _rt FROM ({_ERA_B_REPORTS})
+      UNION ALL SELECT 'C', incident_key, report_time FROM ({_ERA_C_REPORTS}))
+GROUP BY ALL
+"""
+
+UNMATCHED_STRUCTURE_KEYS = """
+SELECT 'A' AS layout, ii_event_id AS incident_number, ii_repdate AS report_date, count(*) AS rows
+FROM imsr_structures s
+WHERE NOT EXISTS (SELECT 1 FROM imsr_informations i WHERE i.event_id IS NOT DISTINCT FROM s.ii_event_id
+                  AND i.repdate IS NOT DISTINCT FROM s.ii_repdate)
+GROUP BY ALL
+UNION ALL
+SELECT 'B', im_incident_number, im_report_date, count(*)
+FROM imsr_incident_structures s
+WHERE data_year BETWEEN 2002 AND 2013
+  AND NOT EXISTS (SELECT 1 FROM imsr_incidents i WHERE i.data_year BETWEEN 2002 AND 2013
+                  AND i.incident_number IS NOT DISTINCT FROM s.im_incident_number
+                  AND i.report_date IS NOT DISTINCT FROM s.im_report_date)
+GROUP BY ALL
+"""
+
+ERA_C_UNUSED_CHILD_ROWS = f"""
+WITH kept AS (SELECT DISTINCT inc209r_identifier FROM ({LATEST_ERA_C_REPORTS}))
+SELECT 'sit_structures' AS table_name, data_year, count(*) AS rows,
+  count(*) FILTER (WHERE inc209r_identifier NOT IN (SELECT inc209r_identifier FROM kept)) AS unused
+FROM sit_structures GROUP BY ALL
+UNION ALL
+SELECT 'sit_casualties', data_year, count(*),
+  count(*) FILTER (WHERE inc209r_identifier NOT IN (SELECT inc209r_identifier FROM kept))
+FROM sit_casualties GROUP BY ALL
+"""
+
+ARCHIVE_MANIFEST = r"""
+SELECT path, CAST(regexp_extract(path, '[0-9]{4}') AS INT) AS data_year,
+  regexp_replace(regexp_replace(regexp_extract(path, '[^/]+$'), '^[0-9]+_', ''),
+                 '(\.p[0-9]{3}c[0-9]{2})?\.csv$', '') AS table_name,
+  length, length = 0 AS is_empty
+FROM archive_exports WHERE suffix(path, '.csv')
+"""
+
+EXPORT_SCHEMA_CATALOG = f"""
+SELECT m.path, m.data_year, m.table_name, CAST(h.position AS INT) AS position,
+  trim(regexp_replace(h.name, '\\r$', '')) AS column_name
+FROM ({ARCHIVE_MANIFEST}) m
+JOIN (SELECT path, unnest(range(1, len(string_split(split_part(content, chr(10), 1), ',')) + 1))
+               AS position,
+             unnest(string_split(split_part(content, chr(10), 1), ',')) AS name
+      FROM archive_exports WHERE length(content) > 0) h ON m.path = h.path
+"""
+
+# The streamed current table equals the batch fold: newest applied snapshot wins.
+REFRESH_CURRENT = CURRENT_TABLE
+
+_PRESENCE_TABLES = ["imsr_informations", "imsr_structures", "imsr_incidents",
+                    "imsr_incident_structures", "sit_reports", "sit_structures",
+                    "sit_casualties", "sit_incidents"]
+
+YEARLY_COLUMN_PRESENCE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, data_year, column_name, _rows AS rows, non_null, "
+    f"non_null > 0 AS present FROM (UNPIVOT (SELECT data_year, count(*) AS _rows, "
+    f"count(COLUMNS(* EXCLUDE (data_year, src_row))) FROM {t} GROUP BY data_year) "
+    f"ON COLUMNS(* EXCLUDE (data_year, _rows)) INTO NAME column_name VALUE non_null)"
+    for t in _PRESENCE_TABLES)
+
+
+def _tagged_historical() -> str:
+    parts = [f"SELECT *, {_NULL_C}, 'A' AS layout FROM ({HARMONIZE_ERA_A})",
+             f"SELECT *, {_NULL_C}, 'B' AS layout FROM ({HARMONIZE_ERA_B})",
+             f"SELECT *, 'C' AS layout FROM ({HARMONIZE_ERA_C})"]
+    union = " UNION ALL BY NAME ".join(parts)
+    return f"""
+SELECT *, CASE WHEN ok THEN lat0 END AS ics_wildfire_poo_lat,
+       CASE WHEN ok THEN lon0 END AS ics_wildfire_poo_lon
+FROM (SELECT * EXCLUDE (ics_wildfire_poo_lat, ics_wildfire_poo_lon, ics_wildfire_area),
+        CASE WHEN ics_wildfire_area <> 0 THEN ics_wildfire_area END AS ics_wildfire_area,
+        ics_wildfire_poo_lat AS lat0, ics_wildfire_poo_lon AS lon0,
+        coalesce(ics_wildfire_poo_lat <> 0 AND ics_wildfire_poo_lon <> 0, false) AS ok
+      FROM ({union}))
+WHERE ics_id IS NOT NULL AND ics_id <> ''
+"""
+
+
+DEDUPE_INCIDENTS_ACROSS_ERAS = (
+    "SELECT " + ", ".join(_INCIDENT_COLS) + f" FROM ({_tagged_historical()}) t "
+    "WHERE layout = (SELECT max(layout) FROM (" + _tagged_historical()
+    + ") u WHERE u.ics_id = t.ics_id)")
