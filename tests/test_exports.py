@@ -118,3 +118,81 @@ def test_stream_ingest_equals_batch(spark, scratch):
     status, _ = plan.convert(spark, _files(spark), os.path.join(scratch, "batch"))
     assert streamed == sorted(tuple(r) for r in status.collect())
     assert len(streamed) == 5
+
+
+def _py_number(text, whole=False):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip()
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
+        return None
+    v = float(t)
+    if whole:
+        return int(v) if v == int(v) else None
+    return v
+
+
+def test_era_c_with_exports_matches_reference_on_extended_tables(spark, sf001, scratch):
+    """Extend the archive tables with the exports parsed by Python, then run the reference."""
+    import pandas as pd
+
+    from blazeline import jobs
+    from blazeline.plans import duckdb_sql
+    from blazeline.schemas import (SIT_CASUALTY_SCHEMA, SIT_CODE_SCHEMA, SIT_INCIDENT_SCHEMA,
+                                   SIT_REPORT_SCHEMA, SIT_STRUCTURE_SCHEMA)
+    from compare import compare
+    from pyspark.sql import types as T
+
+    families = {
+        "SIT209_HISTORY_INCIDENT_209_REPORTS": ("sit_reports", SIT_REPORT_SCHEMA),
+        "SIT209_HISTORY_INCIDENT_209_AFFECTED_STRUCTS": ("sit_structures", SIT_STRUCTURE_SCHEMA),
+        "SIT209_HISTORY_INCIDENT_209_CSLTY_ILLNESSES": ("sit_casualties", SIT_CASUALTY_SCHEMA),
+        "SIT209_HISTORY_SIT209_LOOKUP_CODES": ("sit_codes", SIT_CODE_SCHEMA),
+        "SIT209_HISTORY_INCIDENTS": ("sit_incidents", SIT_INCIDENT_SCHEMA),
+    }
+    import re
+
+    extra = {t: [] for t, _ in families.values()}
+    files = sorted(spark.read.parquet(os.path.join(sf001, "archive_exports.parquet")).collect(),
+                   key=lambda r: r.path)
+    for rank, f in enumerate(files):
+        name = re.sub(r"(\.p[0-9]{3}c[0-9]{2})?\.csv$", "", re.sub(r"^[0-9]+_", "",
+                                                                   f.path.split("/")[-1]))
+        if name not in families or not f.path.endswith(".csv"):
+            continue
+        status, header, recs = csv_records.parse_csv_text(f.content)
+        if status != "ok":
+            continue
+        table, schema = families[name]
+        cols = [h.lower() for h in header]
+        year = int(re.search(r"[0-9]{4}", f.path).group(0))
+        for i, rec in enumerate(recs, start=1):
+            row = dict(zip(cols, rec))
+            out = {}
+            for fld in schema.fields:
+                v = row.get(fld.name)
+                if isinstance(fld.dataType, T.LongType):
+                    v = _py_number(v, whole=True)
+                elif isinstance(fld.dataType, T.DoubleType):
+                    v = _py_number(v)
+                out[fld.name] = v
+            out["data_year"] = year
+            out["src_row"] = 10**17 + rank * 10**7 + i
+            extra[table].append(out)
+    folder = os.path.join(scratch, "extended")
+    os.makedirs(folder)
+    for table in ["sit_reports", "sit_structures", "sit_casualties", "sit_codes",
+                  "sit_incidents", "fips_codes"]:
+        base = pd.read_parquet(os.path.join(sf001, f"{table}.parquet"))
+        if extra.get(table):
+            add = pd.DataFrame(extra[table])
+            add = add[[c for c in base.columns if c in add.columns]]
+            base = pd.concat([base, add.astype({c: base[c].dtype for c in add.columns
+                                                if c in base.columns and c != "src_row"},
+                                               errors="ignore")], ignore_index=True)
+        base.to_parquet(os.path.join(folder, f"{table}.parquet"), index=False)
+    got = jobs.harmonize_era_c_with_exports(spark, sf001)
+    problems = compare(got, folder, duckdb_sql.HARMONIZE_ERA_C)
+    assert not problems, "\n".join(problems)
