@@ -24,7 +24,8 @@ def test_year_filter_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.harmonize_era_b(spark, sf0001))
     assert "PushedFilters: [IsNotNull(data_year), GreaterThanOrEqual(data_year,2002)" in plan
     scan = next(line for line in plan.splitlines() if "imsr_incidents" in line and "FileScan" in line)
-    assert "injuries:double" not in scan and "injuries_to_date:double" in scan
+    columns = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    assert "injuries_to_date#" in columns and ",injuries#" not in columns
 
 
 def test_lookups_are_broadcast_and_reports_use_group_limits(spark, sf0001):
