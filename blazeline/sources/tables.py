@@ -23,30 +23,40 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Columns that identify a row of each table family without src_row, used to spread
+# a single-split scan evenly.
+SPREAD_KEYS = {
+    "feed_records": ("snapshot_id", "record_pos"),
+    "archive_exports": ("path",),
+}
+
+
 def scan_table(spark: SparkSession, root: str, name: str,
                years: tuple[int, int] | None = None) -> DataFrame:
     """Read one table family, optionally only the archive years ``years`` (inclusive)."""
     df = spark.read.parquet(table_path(root, name))
     if years is not None:
         df = df.where(F.col("data_year").between(years[0], years[1]))
-    return spread_coarse_scan(spark, df)
+    return spread_coarse_scan(spark, df, SPREAD_KEYS.get(name, ("src_row",)))
 
 
-def spread_coarse_scan(spark: SparkSession, df: DataFrame, key: str = "src_row") -> DataFrame:
+def spread_coarse_scan(spark: SparkSession, df: DataFrame,
+                       keys: tuple[str, ...] = ("src_row",)) -> DataFrame:
     """Hash-spread a scan that yields fewer splits than the session has task slots.
 
     A table stored as one large row group is read by a single task, and every
     per-row expression before the first shuffle (date parsing, id building) would
     run on one core. Large archives have many splits and pass through unchanged.
-    The key is the table's unique row number, so the spread is even; only the
-    columns the plan needs are shuffled (column pruning passes the repartition).
+    The keys identify rows (the unique row number where there is one), so the
+    spread is even; only the columns the plan needs are shuffled (column pruning
+    passes the repartition).
     """
-    if key not in df.columns:
+    if not all(k in df.columns for k in keys):
         return df
     slots = spark.sparkContext.defaultParallelism
     if df._jdf.rdd().getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, key)
+    return df.repartition(slots, *keys)
 
 
 def scan_yearly_extracts(spark: SparkSession, root: str, names: Sequence[str],
