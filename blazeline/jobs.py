@@ -253,6 +253,11 @@ def retained_incidents(spark: SparkSession, root: str) -> DataFrame:
     return current.retained_incidents(_records(spark, root))
 
 
+def rejected_snapshot_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reports that made a feed snapshot fail its area-unit check."""
+    return current.rejected_snapshot_reports(_records(spark, root))
+
+
 def latest_report_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return current.latest_across_snapshots(_records(spark, root))
 
@@ -281,6 +286,11 @@ def _sources(spark, root):
                                  "C": _era_c(spark, root), "current": current_table(spark, root)})
 
 
+def irwin_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per ignition year of the 2013+ layout, incidents with and without an interagency id."""
+    return series.irwin_coverage_by_year(_era_c(spark, root))
+
+
 def yearly_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     return series.yearly_incident_counts(_sources(spark, root))
 

@@ -219,3 +219,11 @@ def dms_coordinates(records: DataFrame) -> DataFrame:
         "snapshot_id", "record_pos",
         dms_text_to_degrees("poo_latitude").alias("lat"),
         dms_text_to_degrees("poo_longitude").alias("lon"))
+
+
+def rejected_snapshot_reports(records: DataFrame) -> DataFrame:
+    """Latest reports whose area unit made their snapshot fail the unit check."""
+    latest = latest_feed_reports(records)
+    bad = latest.where(~F.col("disp_inc_area_unit").eqNullSafe(F.lit(REQUIRED_AREA_UNIT)))
+    return bad.select("snapshot_id", "ics_id", "record_pos",
+                      F.col("disp_inc_area_unit").alias("area_unit"))

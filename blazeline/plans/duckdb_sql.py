@@ -776,3 +776,14 @@ DEDUPE_INCIDENTS_ACROSS_ERAS = (
     "SELECT " + ", ".join(_INCIDENT_COLS) + f" FROM ({_tagged_historical()}) t "
     "WHERE layout = (SELECT max(layout) FROM (" + _tagged_historical()
     + ") u WHERE u.ics_id = t.ics_id)")
+
+REJECTED_SNAPSHOT_REPORTS = f"""
+SELECT snapshot_id, ics_id, record_pos, disp_inc_area_unit AS area_unit FROM ({_FEED_LATEST})
+WHERE disp_inc_area_unit IS DISTINCT FROM 'Acres'
+"""
+
+IRWIN_COVERAGE_BY_YEAR = f"""
+SELECT CAST(year(ics_wildfire_ignition_date) AS INT) AS year, count(*) AS incidents,
+  count(ics_irwin_id) AS with_irwin_id, count(*) - count(ics_irwin_id) AS without_irwin_id
+FROM ({HARMONIZE_ERA_C}) GROUP BY ALL
+"""

@@ -106,3 +106,12 @@ def distinct_incidents_per_year(series: DataFrame, rsd: float = 0.01) -> DataFra
     return (approx.join(exact, "year", "left")
             .select("year", F.coalesce("_exact", "_approx").cast("bigint")
                     .alias("approx_incidents")))
+
+
+def irwin_coverage_by_year(era_c_incidents: DataFrame) -> DataFrame:
+    """Per ignition year of the 2013+ layout: incidents with and without an interagency id."""
+    has = F.col("ics_irwin_id").isNotNull()
+    return (era_c_incidents.groupBy(_year().alias("year"))
+            .agg(F.count(F.lit(1)).alias("incidents"),
+                 F.count_if(has).alias("with_irwin_id"),
+                 F.count_if(~has).alias("without_irwin_id")))
