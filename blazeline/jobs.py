@@ -114,16 +114,18 @@ def yearly_casualty_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolved_casualty_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"),
-                                 _yearly_casualty_codes(_t(spark, root, "sit_codes")))
+    codes = _t(spark, root, "sit_codes")
+    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes),
+                                 codes)
     return rows.select("src_row", "inc209r_identifier", "category", "responder_public_flag",
                        "qty_to_date", "data_year")
 
 
 def casualty_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per 2013+ report: public and total fatalities, injuries and evacuations."""
-    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"),
-                                 _yearly_casualty_codes(_t(spark, root, "sit_codes")))
+    codes = _t(spark, root, "sit_codes")
+    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes),
+                                 codes)
     return _casualty_summary(rows)
 
 

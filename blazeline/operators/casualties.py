@@ -39,12 +39,15 @@ def yearly_casualty_codes(codes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def resolve_casualty_rows(casualties: DataFrame, yearly_codes: DataFrame) -> DataFrame:
+def resolve_casualty_rows(casualties: DataFrame, yearly_codes: DataFrame,
+                          code_table: DataFrame | None = None) -> DataFrame:
     """Label each casualty row with its category using its own year's codes.
 
-    Plain equality: null codes and codes of another year match nothing.
+    Plain equality: null codes and codes of another year match nothing. The codes
+    are broadcast once their size is proven; ``code_table``, the raw lookup table
+    the yearly codes come from, gives that bound without a shuffle.
     """
-    codes = bounded_broadcast(yearly_codes, MAX_CODE_ROWS).withColumnRenamed(
+    codes = bounded_broadcast(yearly_codes, MAX_CODE_ROWS, source=code_table).withColumnRenamed(
         "data_year", "_code_year")
     cond = ((casualties["data_year"] == codes["_code_year"])
             & (casualties["cit_identifier"] == codes["lucodes_identifier"]))

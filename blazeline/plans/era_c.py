@@ -37,8 +37,8 @@ from blazeline.operators.casualties import (
     yearly_casualty_codes,
 )
 from blazeline.operators.relational import (
-    bounded_broadcast,
     drop_matching,
+    has_at_most,
     keep_single_valued,
     latest_per_key,
     project,
@@ -93,11 +93,15 @@ def county_dimension(fips: DataFrame) -> DataFrame:
 
 def decode_locations(df: DataFrame, fips: DataFrame) -> DataFrame:
     """Add ``state_code``, ``county_code`` (numbers read from code text), ``state`` and ``county``."""
-    states = bounded_broadcast(state_dimension(fips).select(
-        F.col("state_code").alias("_s_code"), F.col("state").alias("state")), MAX_FIPS_ROWS)
-    counties = bounded_broadcast(county_dimension(fips).select(
+    # One row-count check on the raw FIPS table bounds both dimensions derived from it.
+    small = has_at_most(fips, MAX_FIPS_ROWS)
+    states = state_dimension(fips).select(
+        F.col("state_code").alias("_s_code"), F.col("state").alias("state"))
+    counties = county_dimension(fips).select(
         F.col("state_code").alias("_c_state"), F.col("county_code").alias("_c_county"),
-        F.col("county").alias("county")), MAX_FIPS_ROWS)
+        F.col("county").alias("county"))
+    if small:
+        states, counties = F.broadcast(states), F.broadcast(counties)
     coded = (df.withColumn("state_code", lenient_number("poo_state_code"))
                .withColumn("county_code", lenient_number("poo_county_code")))
     out = coded.join(states, coded["state_code"] == states["_s_code"], "left")
@@ -156,7 +160,7 @@ def harmonize(sit_reports: DataFrame, structures: DataFrame, casualties: DataFra
                            "poo_county_code", "single_complex_flag", "projected_final_im_cost")
     top = top_structure_rows(structures).select("inc209r_identifier", "qty_destroyed",
                                                 "qty_threatened_72")
-    summary = casualty_summary(resolve_casualty_rows(casualties, yearly_casualty_codes(codes)))
+    summary = casualty_summary(resolve_casualty_rows(casualties, yearly_casualty_codes(codes), codes))
     joined = (latest
               .join(top, "inc209r_identifier", "left")
               .join(summary, "inc209r_identifier", "left"))

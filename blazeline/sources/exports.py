@@ -88,16 +88,22 @@ def file_status(parsed: DataFrame) -> DataFrame:
 
 
 def table_columns(parsed: DataFrame) -> dict[str, list[str]]:
-    """Union of header names per table over the files that parsed (collected: one row per file)."""
-    heads = (file_status(parsed).join(parsed.where(F.col("record_no") == 0).select("path", "names"),
-                                      "path")
-             .where(F.col("status") == STATUS_OK).select("table_name", "names").collect())
+    """Union of header names per table over the files that parsed, in first-seen order.
+
+    Spark reduces the headers to one row per (table, column) before anything reaches
+    the Spark driver, so the collected size depends on the number of table layouts, not
+    on the number of export files.
+    """
+    heads = (file_status(parsed).where(F.col("status") == STATUS_OK).select("path", "table_name")
+             .join(parsed.where(F.col("record_no") == 0).select("path", "names"), "path"))
+    cols = (heads.select("table_name", "path", F.posexplode("names").alias("pos", "name"))
+            .groupBy("table_name", "name")
+            .agg(F.min(F.struct("path", "pos")).alias("_first"))
+            .collect())
     out: dict[str, list[str]] = {}
-    for row in heads:
-        cols = out.setdefault(row["table_name"], [])
-        for n in row["names"]:
-            if n not in cols:
-                cols.append(n)
+    for row in sorted(cols, key=lambda r: (r["table_name"], r["_first"]["path"],
+                                           r["_first"]["pos"])):
+        out.setdefault(row["table_name"], []).append(row["name"])
     return out
 
 

@@ -135,7 +135,7 @@ def _py_number(text, whole=False):
 
 
 def test_era_c_with_exports_matches_reference_on_extended_tables(spark, sf001, scratch):
-    """Extend the archive tables with the exports parsed by Python, then run the reference."""
+    """Extend the archive tables with the exports parsed by Python, then run the reference SQL."""
     import pandas as pd
 
     from blazeline import jobs
