@@ -163,14 +163,20 @@ def keep_single_valued(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
             .drop("_lo"))
 
 
-def retain_unmatched(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Rows of ``old`` whose key the new DataFrame lacks (exact comparison)."""
-    return old.join(new.select(key), on=key, how="left_anti")
+def retain_unmatched(old: DataFrame, new: DataFrame, key: str,
+                     broadcast_new: bool = False) -> DataFrame:
+    """Rows of ``old`` whose key the new DataFrame lacks (exact comparison).
+
+    ``broadcast_new`` ships the new keys to every task instead of shuffling ``old``;
+    pass it only when the size of ``new`` is known to be small.
+    """
+    keys = new.select(key)
+    return old.join(F.broadcast(keys) if broadcast_new else keys, on=key, how="left_anti")
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def upsert(old: DataFrame, new: DataFrame, key: str, broadcast_new: bool = False) -> DataFrame:
     """New rows replace old rows of the same key whole; other old rows stay."""
-    return new.unionByName(retain_unmatched(old, new, key))
+    return new.unionByName(retain_unmatched(old, new, key, broadcast_new))
 
 
 def assert_all_equal(df: DataFrame, col: str, value: str) -> None:

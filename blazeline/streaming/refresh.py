@@ -29,6 +29,9 @@ from blazeline.schemas import FEED_RECORD_SCHEMA
 from blazeline.sources import sinks
 from blazeline.streaming.landing import landing_schema
 
+# Snapshots up to this many latest reports are broadcast into the merge.
+MAX_BROADCAST_SNAPSHOT_ROWS = 1_000_000
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -82,8 +85,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root
                 audit.append((sid, "rejected", int(c["latest_reports"]), int(c["bad_units"])))
                 continue
             new = rows.where(F.col("snapshot_id") == F.lit(sid))
+            # The check counted this snapshot's rows: a proven bound for the broadcast.
+            small = int(c["latest_reports"]) <= MAX_BROADCAST_SNAPSHOT_ROWS
             state = new if state_path is None else upsert(spark.read.parquet(state_path), new,
-                                                          "ics_id")
+                                                          "ics_id", broadcast_new=small)
             state_path = sinks.write_version(state, table_root, version=sid)
             audit.append((sid, "applied", int(c["latest_reports"]), 0))
         if audit:
