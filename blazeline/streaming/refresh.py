@@ -10,28 +10,28 @@ applies its snapshots in increasing order:
   whose incident id it lacks, written as a new table version named by the
   snapshot id (see :mod:`blazeline.sources.sinks`).
 
-Every snapshot also gets an audit row. The stream's checkpoint records which files
-were consumed, so a restart resumes with the next landed file; a snapshot whose id
-is not above the last recorded one (a replay, or a snapshot landed twice) changes
-nothing. All state lives under the given folders, which should sit in the shared
+The versions of one batch depend only on the state before it, so they are written
+concurrently. Every snapshot also gets an audit row, written after its batch's
+versions. The stream's checkpoint records which files were consumed, so a restart
+resumes with the next landed file; a snapshot whose id is not above the last
+audited one (a replay, or a snapshot landed twice) changes nothing. All state lives under the given folders, which should sit in the shared
 ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blazeline.operators.relational import upsert
+from blazeline.operators.relational import top_per_key
 from blazeline.plans import current
 from blazeline.schemas import FEED_RECORD_SCHEMA
 from blazeline.sources import sinks
 from blazeline.streaming.landing import landing_schema
 
-# Snapshots up to this many latest reports are broadcast into the merge.
-MAX_BROADCAST_SNAPSHOT_ROWS = 1_000_000
-
 AUDIT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -52,45 +52,58 @@ def read_audit(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).parquet(root).select(*AUDIT_SCHEMA.names)
 
 
-def _last_seen(spark: SparkSession, table_root: str) -> int | None:
-    """Largest snapshot id already applied (a committed version) or rejected (audited)."""
-    audited = read_audit(spark, table_root).agg(F.max("snapshot_id")).first()[0]
-    versions = sinks.committed_versions(spark, table_root)
-    seen = [x for x in (audited, versions[-1] if versions else None) if x is not None]
-    return max(seen) if seen else None
+def _audited(spark: SparkSession, table_root: str) -> tuple[int | None, int | None]:
+    """Largest audited snapshot id, and largest audited snapshot that was applied."""
+    row = read_audit(spark, table_root).agg(
+        F.max("snapshot_id").alias("seen"),
+        F.max(F.when(F.col("status") == "applied", F.col("snapshot_id"))).alias("applied")).first()
+    return row["seen"], row["applied"]
+
+
+def _version_state(spark: SparkSession, base: DataFrame | None, applied_rows: DataFrame,
+                   snapshot_id: int, table_root: str) -> str:
+    """Write the table as it stands after ``snapshot_id``; returns the version path.
+
+    For every incident id the row of the newest applied snapshot up to this one
+    wins; rows of earlier batches come from ``base`` (the last audited version).
+    """
+    rows = applied_rows.where(F.col("snapshot_id") <= F.lit(snapshot_id))
+    if base is not None:
+        rows = base.unionByName(rows)
+    state = top_per_key(rows, ["ics_id"], [F.col("snapshot_id").desc()])
+    return sinks.write_version(state, table_root, version=snapshot_id)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> list:
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str,
+                parallel_versions: int = 8) -> list:
     """Apply the snapshots of one micro-batch in increasing id order.
 
     Latest reports and unit checks are computed once for every snapshot of the
-    batch (one row per snapshot is collected); then each applied snapshot costs
-    one write of the new table version, built from the previous written version.
+    batch (one row per snapshot is collected). Each applied snapshot then gets its
+    own table version; the versions of one batch depend only on the state before
+    the batch, so up to ``parallel_versions`` of them are written concurrently.
+    The batch's audit rows are written last: a batch interrupted before that is
+    replayed whole, overwriting the same versions with the same content.
     Returns the batch's audit rows.
     """
     batch = batch.persist()
     latest = current.latest_feed_reports(batch).persist()
     try:
-        rows = current.harmonize_rows(latest)
         checks = sorted(current.unit_checks(batch, latest).collect(),
                         key=lambda r: r["snapshot_id"])
-        last = _last_seen(spark, table_root)
-        state_path = sinks.current_version_path(spark, table_root)
-        audit = []
-        for c in checks:
-            sid = int(c["snapshot_id"])
-            if last is not None and sid <= last:
-                continue
-            if not c["passed"]:
-                audit.append((sid, "rejected", int(c["latest_reports"]), int(c["bad_units"])))
-                continue
-            new = rows.where(F.col("snapshot_id") == F.lit(sid))
-            # The check counted this snapshot's rows: a proven bound for the broadcast.
-            small = int(c["latest_reports"]) <= MAX_BROADCAST_SNAPSHOT_ROWS
-            state = new if state_path is None else upsert(spark.read.parquet(state_path), new,
-                                                          "ics_id", broadcast_new=small)
-            state_path = sinks.write_version(state, table_root, version=sid)
-            audit.append((sid, "applied", int(c["latest_reports"]), 0))
+        seen, last_applied = _audited(spark, table_root)
+        pending = [c for c in checks if seen is None or int(c["snapshot_id"]) > seen]
+        applied = [int(c["snapshot_id"]) for c in pending if c["passed"]]
+        audit = [(int(c["snapshot_id"]), "applied" if c["passed"] else "rejected",
+                  int(c["latest_reports"]), int(c["bad_units"])) for c in pending]
+        if applied:
+            base = None
+            if last_applied is not None:
+                base = spark.read.parquet(f"{table_root}/{sinks.version_name(last_applied)}")
+            rows = current.harmonize_rows(latest).where(F.col("snapshot_id").isin(applied))
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel_versions, len(applied)))) as pool:
+                list(pool.map(lambda sid: _version_state(spark, base, rows, sid, table_root),
+                              applied))
         if audit:
             # One audit folder per batch, overwritten if the batch is replayed.
             (spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
