@@ -25,6 +25,32 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw snapshot files, each one JSON array of records, as (file, record_pos, record).
+
+    A JSON array cannot be split, so each file is read whole by one task
+    (``wholetext``); parallelism comes from many landed files. Each element keeps
+    its JSON text, so :func:`flatten_feed_records` reads it like any other record.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), "value")
+    elements = F.from_json("value", T.ArrayType(T.StringType()))
+    return files.select("file", F.posexplode(elements).alias("record_pos", "record"))
+
+
+def read_json_lines_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw snapshot files in JSON Lines form (one record per line), split freely.
+
+    ``record_pos`` increases with the line's position in its file (it numbers rows
+    split by split, so it is ordered but not contiguous); empty lines are skipped.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"),
+                                         F.col("value").alias("record"))
+    lines = lines.where(F.length(F.trim("record")) > 0)
+    return lines.withColumn("record_pos", F.monotonically_increasing_id()).select(
+        "file", "record_pos", "record")
+
+
 def _parsed(records: DataFrame) -> DataFrame:
     text = F.trim(F.col("record"))
     parsed = F.from_json("record", _RECORD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})

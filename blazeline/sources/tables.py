@@ -90,3 +90,22 @@ def with_sequence(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "_seq", F.struct(F.lit(0).alias("origin"), F.lit("").alias("path"),
                          pos.cast("bigint").alias("pos")))
+
+
+def parquet_schema_catalog(spark: SparkSession, root: str, pattern: str = "*/*.parquet"):
+    """One row per Parquet file under ``root`` and column name its footer declares.
+
+    Only footers are read (on the Spark driver, one file at a time); the result has
+    one row per file and column, so its size follows the number of files, not rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    glob = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}")
+    statuses = glob.getFileSystem(conf).globStatus(glob) or []
+    rows = []
+    for status in statuses:
+        path = status.getPath().toString()
+        for pos, field in enumerate(spark.read.parquet(path).schema.fields, start=1):
+            rows.append((path, pos, field.name, field.dataType.simpleString()))
+    return spark.createDataFrame(
+        rows, "file string, position int, column_name string, data_type string")

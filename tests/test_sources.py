@@ -44,3 +44,37 @@ def test_spread_only_coarse_scans(spark, scratch):
     wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
     wide = wide.withColumnRenamed("id", "src_row")
     assert spread_coarse_scan(spark, wide) is wide
+
+
+def test_parquet_schema_catalog_lists_footer_columns(spark, scratch):
+    from blazeline.sources.tables import parquet_schema_catalog
+
+    for year, cols in ((2014, {"A": [1], "B": ["x"]}), (2015, {"A": [1], "C": [2.0]})):
+        folder = os.path.join(scratch, str(year))
+        os.makedirs(folder)
+        pq.write_table(pa.table(cols), os.path.join(folder, "T.parquet"))
+    rows = sorted((r.file.split("/")[-2], r.position, r.column_name)
+                  for r in parquet_schema_catalog(spark, scratch).collect())
+    assert rows == [("2014", 1, "A"), ("2014", 2, "B"), ("2015", 1, "A"), ("2015", 2, "C")]
+
+
+def test_json_array_and_lines_files(spark, scratch):
+    import json
+
+    from blazeline.sources.feed import (flatten_feed_records, read_json_array_files,
+                                        read_json_lines_files)
+
+    # Made-up feed records for the test.
+    recs = [{"INCIDENT_NUMBER": "A-1", "FATALITIES": 2.7}, {"INCIDENT_NAME": None}]
+    with open(os.path.join(scratch, "snap.json"), "w") as f:
+        json.dump(recs, f, indent=2)
+    arr = read_json_array_files(spark, os.path.join(scratch, "snap.json"))
+    got = [(r.record_pos, json.loads(r.record)) for r in arr.orderBy("record_pos").collect()]
+    assert got == [(0, recs[0]), (1, {"INCIDENT_NAME": None})]
+    flat = flatten_feed_records(arr.withColumn("snapshot_id", arr.record_pos * 0)
+                                .withColumn("landed_at", arr.record_pos * 0)).collect()
+    assert [(r.incident_number, r.fatalities) for r in flat] == [("A-1", "2.7"), (None, None)]
+    with open(os.path.join(scratch, "snap.jsonl"), "w") as f:
+        f.write("\n".join(json.dumps(r) for r in recs) + "\n\n")
+    lines = read_json_lines_files(spark, os.path.join(scratch, "snap.jsonl")).collect()
+    assert [json.loads(r.record) for r in sorted(lines, key=lambda r: r.record_pos)] == recs
