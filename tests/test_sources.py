@@ -35,14 +35,17 @@ def test_versions_become_current_only_when_committed(spark, scratch):
     assert [r.x for r in sinks.read_current(spark, root).collect()] == [2]
 
 
-def test_spread_only_coarse_scans(spark, scratch):
+def test_spread_only_coarse_scans(spark, scratch, monkeypatch):
+    from blazeline.sources import tables
+
     path = os.path.join(scratch, "t.parquet")
     pq.write_table(pa.table({"src_row": list(range(100))}), path)
     df = spark.read.parquet(path)
-    spread = spread_coarse_scan(spark, df)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    wide = wide.withColumnRenamed("id", "src_row")
+    slots = spark.sparkContext.defaultParallelism
+    assert spread_coarse_scan(spark, df) is df  # a few hundred bytes: not worth a shuffle
+    monkeypatch.setattr(tables, "SPREAD_BYTES", 1)
+    assert spread_coarse_scan(spark, df).rdd.getNumPartitions() == slots
+    wide = spark.range(0, 100, numPartitions=slots).withColumnRenamed("id", "src_row")
     assert spread_coarse_scan(spark, wide) is wide
 
 
