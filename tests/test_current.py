@@ -131,3 +131,20 @@ def test_stream_equals_batch_on_landed_table(spark, sf0001, scratch):
     streamed = sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
     records = spark.read.parquet(os.path.join(sf0001, "feed_records.parquet"))
     assert streamed == sorted(tuple(r) for r in current.current_table(records).collect())
+
+
+def test_streamed_latest_reports_equal_batch(spark, scratch):
+    from blazeline.streaming import latest_reports
+
+    landing = os.path.join(scratch, "landing")
+    table, ckpt = os.path.join(scratch, "latest"), os.path.join(scratch, "ck")
+    s1, s2, s3 = _snapshots()
+    # Land the snapshots out of order, one file per run.
+    for i, snap in enumerate((s3, s1, s2)):
+        _land(landing, [snap], f"feed_records_{i}.parquet")
+        latest_reports.run_latest_reports(spark, landing, table, ckpt, glob="feed_records*",
+                                          max_files_per_trigger=1)
+    streamed = sorted(tuple(r) for r in latest_reports.latest_reports(spark, table).collect())
+    records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
+    batch = sorted(tuple(r) for r in current.latest_across_snapshots(records).collect())
+    assert streamed == batch
