@@ -1,0 +1,2 @@
+"""Readers and writers: archive tables, landed feed records, raw CSV exports and
+versioned Parquet tables."""
