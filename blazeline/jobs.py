@@ -22,6 +22,7 @@ from blazeline.operators.casualties import (
 )
 from blazeline.plans import current, era_a, era_b, era_c, historical, profiles, quality, series
 from blazeline.plans import exports as exports_plan
+from blazeline.schemas import BASE_INCIDENT_SCHEMA
 from blazeline.sources import exports as exports_source
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
@@ -469,7 +470,8 @@ def refresh_current(spark: SparkSession, root: str, work_dir: str | None = None)
                         glob="feed_records*.parquet")
     table = refresh.current_table(spark, table_root)
     if table is None:
-        return current.current_table(_records(spark, root).limit(0))
+        # No snapshot was applied: the table exists but is empty.
+        return spark.createDataFrame([], BASE_INCIDENT_SCHEMA)
     return table
 
 
