@@ -20,6 +20,7 @@ from blazeline.functions import (
     acres_to_km2,
     decode_marker,
     dms_text_to_degrees,
+    force_west,
     greatest_present,
     incident_id,
     lenient_number,
@@ -78,8 +79,13 @@ def unit_checks(records: DataFrame, latest: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.col("bad_units") == 0)
 
 
-def harmonize_rows(latest: DataFrame) -> DataFrame:
-    """Latest feed reports in the 14 common columns, keeping ``snapshot_id``."""
+def harmonize_rows(latest: DataFrame, west_longitude: bool = False) -> DataFrame:
+    """Latest feed reports in the 14 common columns, keeping ``snapshot_id``.
+
+    Feed coordinates drop their hemisphere, so longitudes are unsigned by default;
+    ``west_longitude`` makes them negative like the historical layouts'.
+    """
+    lon = dms_text_to_degrees("poo_longitude")
     mapping = {
         "ics_id": F.col("ics_id"),
         "ics_wildfire_ignition_date": F.col("_discovery"),
@@ -91,7 +97,7 @@ def harmonize_rows(latest: DataFrame) -> DataFrame:
         "ics_wildfire_struct_destroyed": lenient_number("structures_destroyed_count"),
         "ics_wildfire_struct_threatened": lenient_number("structures_threatened_count"),
         "ics_wildfire_poo_lat": dms_text_to_degrees("poo_latitude"),
-        "ics_wildfire_poo_lon": dms_text_to_degrees("poo_longitude"),
+        "ics_wildfire_poo_lon": force_west(lon) if west_longitude else lon,
         "ics_state": F.col("state"),
         "ics_county": F.col("poo_county"),
         "ics_wildfire_cost": lenient_number("projected_final_im_cost"),
@@ -101,7 +107,8 @@ def harmonize_rows(latest: DataFrame) -> DataFrame:
                    _WITH_SNAPSHOT)
 
 
-def harmonize_snapshot(records: DataFrame, snapshot_id: int | None = None) -> DataFrame:
+def harmonize_snapshot(records: DataFrame, snapshot_id: int | None = None,
+                       west_longitude: bool = False) -> DataFrame:
     """One snapshot in the 14 common columns; raises if its area check fails.
 
     ``snapshot_id`` defaults to the largest landed snapshot. The filter on the
@@ -115,7 +122,7 @@ def harmonize_snapshot(records: DataFrame, snapshot_id: int | None = None) -> Da
     if check is not None and not check["passed"]:
         raise AreaUnitError(
             f"snapshot {snapshot_id}: {check['bad_units']} latest reports not in acres")
-    return harmonize_rows(latest).drop("snapshot_id")
+    return harmonize_rows(latest, west_longitude).drop("snapshot_id")
 
 
 def applied_latest_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -148,3 +148,11 @@ def test_streamed_latest_reports_equal_batch(spark, scratch):
     records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
     batch = sorted(tuple(r) for r in current.latest_across_snapshots(records).collect())
     assert streamed == batch
+
+
+def test_west_longitude_option(spark):
+    records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
+    plain = current.harmonize_snapshot(records, 3).collect()
+    west = current.harmonize_snapshot(records, 3, west_longitude=True).collect()
+    assert all(r.ics_wildfire_poo_lon > 0 for r in plain)
+    assert sorted(-r.ics_wildfire_poo_lon for r in west) == sorted(r.ics_wildfire_poo_lon for r in plain)
