@@ -26,8 +26,8 @@ from blazeline.schemas import BASE_INCIDENT_SCHEMA
 from blazeline.sources import exports as exports_source
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
-from blazeline.sources.sinks import write_version
-from blazeline.sources.tables import scan_table
+from blazeline.sources.sinks import path_exists, write_version
+from blazeline.sources.tables import scan_table, table_path
 
 AS_OF = era_c.DEFAULT_AS_OF
 
@@ -165,11 +165,52 @@ def _historical_tagged(spark, root):
     return historical.build_tagged(_era_a(spark, root), _era_b(spark, root), _era_c(spark, root))
 
 
+HISTORICAL_INPUTS = ["imsr_informations", "imsr_structures", "imsr_incidents",
+                     "imsr_incident_structures", "sit_reports", "sit_structures",
+                     "sit_casualties", "sit_codes", "sit_incidents", "fips_codes"]
+
+# Historical tables written in this session, keyed by the identity of their inputs.
+_WRITTEN_HISTORICAL: dict[tuple, str] = {}
+
+
+def _inputs_identity(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """(path, bytes, files, modification time) of each input table: changes when data does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        summary = fs.getContentSummary(path)
+        out.append((str(path), summary.getLength(), summary.getFileCount(),
+                    status.getModificationTime()))
+    return tuple(out)
+
+
 def write_historical(spark: SparkSession, root: str, table_root: str | None = None,
                      order_as_text: bool = False) -> str:
     """Build the historical table and write it as a new version; returns its path."""
+    key = (order_as_text, _inputs_identity(spark, root, HISTORICAL_INPUTS))
     table_root = table_root or new_work_dir(spark, "historical")
-    return write_version(_historical(spark, root, order_as_text), table_root)
+    path = write_version(_historical(spark, root, order_as_text), table_root)
+    _WRITTEN_HISTORICAL[key] = path
+    return path
+
+
+def written_historical(spark: SparkSession, root: str) -> DataFrame:
+    """The historical table as written in this session from the same inputs, else newly written.
+
+    The full-series analyses read the written table, as the quality report reads the
+    historical output, instead of rebuilding the three layouts for every analysis.
+    A change to any input table (size, file count or modification time) forces a
+    new build.
+    """
+    key = (False, _inputs_identity(spark, root, HISTORICAL_INPUTS))
+    path = _WRITTEN_HISTORICAL.get(key)
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
+        path = write_historical(spark, root)
+    return spark.read.parquet(path)
 
 
 def historical_table(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +310,7 @@ def latest_report_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def all_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Historical plus current incidents, as the quality report reads them."""
-    return series.all_incidents(_historical(spark, root), current_table(spark, root))
+    return series.all_incidents(written_historical(spark, root), current_table(spark, root))
 
 
 def state_year_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +322,8 @@ def largest_fires_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_historical_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return series.current_historical_overlap(_historical(spark, root), current_table(spark, root))
+    return series.current_historical_overlap(written_historical(spark, root),
+                                             current_table(spark, root))
 
 
 def _sources(spark, root):
