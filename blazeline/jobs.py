@@ -22,7 +22,7 @@ from blazeline.operators.casualties import (
 )
 from blazeline.plans import current, era_a, era_b, era_c, historical, profiles, quality, series
 from blazeline.plans import exports as exports_plan
-from blazeline.schemas import BASE_INCIDENT_SCHEMA
+from blazeline.schemas import BASE_INCIDENT_SCHEMA, INCIDENT_COLUMNS
 from blazeline.sources import exports as exports_source
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
@@ -161,10 +161,6 @@ def _historical(spark, root, order_as_text=False):
                             _era_c(spark, root, order_as_text=order_as_text))
 
 
-def _historical_tagged(spark, root):
-    return historical.build_tagged(_era_a(spark, root), _era_b(spark, root), _era_c(spark, root))
-
-
 HISTORICAL_INPUTS = ["imsr_informations", "imsr_structures", "imsr_incidents",
                      "imsr_incident_structures", "sit_reports", "sit_structures",
                      "sit_casualties", "sit_codes", "sit_incidents", "fips_codes"]
@@ -190,15 +186,27 @@ def _inputs_identity(spark: SparkSession, root: str, names: list[str]) -> tuple:
 
 def write_historical(spark: SparkSession, root: str, table_root: str | None = None,
                      order_as_text: bool = False) -> str:
-    """Build the historical table and write it as a new version; returns its path."""
+    """Build the historical table and write it as a new version; returns its path.
+
+    The written table also keeps each row's source layout ('A', 'B', 'C') in a
+    ``layout`` column, so per-layout analyses can read it too.
+    """
     key = (order_as_text, _inputs_identity(spark, root, HISTORICAL_INPUTS))
     table_root = table_root or new_work_dir(spark, "historical")
-    path = write_version(_historical(spark, root, order_as_text), table_root)
+    tagged = historical.build_tagged(_era_a(spark, root, order_as_text),
+                                     _era_b(spark, root, order_as_text),
+                                     _era_c(spark, root, order_as_text=order_as_text))
+    path = write_version(tagged, table_root)
     _WRITTEN_HISTORICAL[key] = path
     return path
 
 
 def written_historical(spark: SparkSession, root: str) -> DataFrame:
+    """The written historical table (see :func:`written_historical_tagged`), 19 columns."""
+    return written_historical_tagged(spark, root).select(*INCIDENT_COLUMNS)
+
+
+def written_historical_tagged(spark: SparkSession, root: str) -> DataFrame:
     """The historical table as written in this session from the same inputs, else newly written.
 
     The full-series analyses read the written table, as the quality report reads the
@@ -220,16 +228,18 @@ def historical_table(spark: SparkSession, root: str) -> DataFrame:
 
 def build_historical(spark: SparkSession, root: str) -> DataFrame:
     """The written historical incident table (all three layouts, zero-cleaned)."""
-    return spark.read.parquet(write_historical(spark, root))
+    return spark.read.parquet(write_historical(spark, root)).select(*INCIDENT_COLUMNS)
 
 
 def build_historical_text_order(spark: SparkSession, root: str) -> DataFrame:
     """The historical table with last reports chosen by raw report-time text."""
-    return spark.read.parquet(write_historical(spark, root, order_as_text=True))
+    return spark.read.parquet(write_historical(spark, root, order_as_text=True)).select(
+        *INCIDENT_COLUMNS)
 
 
 def dedupe_incidents_across_eras(spark: SparkSession, root: str) -> DataFrame:
-    return historical.dedupe_across_layouts(_historical_tagged(spark, root))
+    """The historical table with each id kept only from the newest layout reporting it."""
+    return historical.dedupe_across_layouts(written_historical_tagged(spark, root))
 
 
 # ---------------------------------------------------------------- current feed
@@ -327,8 +337,10 @@ def current_historical_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sources(spark, root):
-    return series.sources_union({"A": _era_a(spark, root), "B": _era_b(spark, root),
-                                 "C": _era_c(spark, root), "current": current_table(spark, root)})
+    # Zero-cleaning of the written table changes neither rows, ids nor the count of
+    # non-zero areas, so the per-source analyses can read it instead of the layouts.
+    layouts = written_historical_tagged(spark, root).withColumnRenamed("layout", "source")
+    return series.sources_union({"layouts": layouts, "current": current_table(spark, root)})
 
 
 def irwin_coverage_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -53,8 +53,9 @@ def current_historical_overlap(historical: DataFrame, current: DataFrame) -> Dat
 
 
 def sources_union(sources: dict[str, DataFrame]) -> DataFrame:
-    """Rows of each source with a ``source`` tag."""
-    parts = [df.withColumn("source", F.lit(name)) for name, df in sources.items()]
+    """Rows of each source with a ``source`` tag (kept if a part already carries one)."""
+    parts = [df if "source" in df.columns else df.withColumn("source", F.lit(name))
+             for name, df in sources.items()]
     schema = T.StructType([*INCIDENT_SCHEMA.fields, T.StructField("source", T.StringType())])
     return union_by_name(parts, schema)
 
