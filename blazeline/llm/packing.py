@@ -13,7 +13,9 @@ sequence boundary.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,8 @@ END_TOKEN = 2
 TOLERANCE = 1 / 16          # share of a sequence that its class may leave empty
 LEFTOVER_PIECES = 1000      # pieces that one task of the second step gets, about
 CACHED_WORDS = 400_000
-BATCH_TOKENS = 1 << 20
+BATCH_TOKENS = 1 << 18
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -39,8 +42,8 @@ PIECES_SQL = ("doc_id long, start long, length long, doc_tokens long, sequence_i
               "`offset` long, ids array<int>")
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering those of words already seen.
+class WordTokenizer(dict):
+    """Token ids of words as bytes, kept for the words seen so far.
 
     Only for vocabularies whose tokens never cross white space, so a text's ids are
     those of its space-separated words in order. The memory is emptied when full.
@@ -51,20 +54,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        # The model spells letters as bytes; the tokenizer itself says how.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(".,!")
+        if LATIN_WORD.fullmatch(text):  # a single word for the model: no need to look for parts
+            ids = [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.spelling))]
+        elif stem != text and LATIN_WORD.fullmatch(stem):
+            return self[stem.encode()] + self[text[len(stem):].encode()]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = np.array(ids, np.int32).tobytes()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, e in zip(new, encoded):
-                known[word] = np.array(e.ids, np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.int32)
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, which runs many tasks."""
+    return WordTokenizer(path)
 
 
 def cut(length: int, capacity: int = CAPACITY, tolerance: float = TOLERANCE) -> Iterator[tuple[int, int]]:
@@ -109,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     still has its end token. Equal rows are packed as often as they occur.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         worker = TaskContext.get().partitionId() << 40
         bins: dict[int, list[tuple]] = {}
 

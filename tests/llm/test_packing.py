@@ -19,7 +19,8 @@ def test_cuts_fit_their_classes(length):
 
 def documents(spark):
     texts = [f"word{i} l'été, it's {i} times " * (i * 5 % 700) for i in range(150)]
-    rows = [(i, t) for i, t in enumerate(texts)] + [(200, None), (201, ""), (202, "a\x1cb \x1d"), (5, texts[5])]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(200, None), (201, ""), (202, "a\x1cb \x1d"),
+            (203, "ÉTÉ! Straße,, n\u0303. ##x. can't! ÿ\u00a0Ω. a1, İs"), (5, texts[5])]
     return spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, offset int")
 
 
