@@ -45,11 +45,12 @@ def _star_links(links: DataFrame) -> DataFrame:
 def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the links between ids that share a block and pass ``verify``.
 
-    ``blocks`` has distinct rows ``(block, id)`` and is read twice; ``verify`` takes distinct pairs ``(a, b)`` and
-    returns those that are linked. The result is ``(id, component)`` for linked ids. It
-    equals the components over *all* pairs within the blocks, without forming them:
+    ``blocks`` has distinct rows ``(block, id)`` and is read twice; ``verify`` takes
+    distinct pairs ``(a, b)`` and returns those that are linked. The result is
+    ``(id, component)`` for linked ids. It equals the components over *all* pairs within
+    the blocks, without forming them:
 
-    1. every id is compared with one centre, the lowest in its blocks;
+    1. every id is compared with one centre, the best connected in its blocks;
     2. ids still apart from the centre of a block are compared with that centre;
     3. in blocks that still hold several components, what lies outside the largest is
        compared with every id of the other components.
@@ -57,13 +58,16 @@ def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFr
     Members of one component need no comparison, so a block full of near copies costs
     a few pairs per member, and the third step sees only the stragglers.
     """
-    # Centres are drawn by hash, anew for each block, so that one odd text isn't everyone's.
-    centres = blocks.groupBy("block").agg(
-        F.min_by("id", F.xxhash64("id", F.pmod("block", F.lit(4)))).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    blocks = materialize(blocks.join(centres.drop("n"), "block"), "shared-blocks")
-    spokes = materialize(blocks.where("id <> centre").select("id", "centre").distinct(), "block-centres")
-
-    first = spokes.groupBy("id").agg(F.min("centre").alias("centre"))
+    shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = materialize(blocks.join(shared, "block"), "shared-blocks")
+    # Who meets many others lies in the middle of its group, and makes the best centre.
+    known = blocks.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = blocks.join(known, "id").groupBy("block").agg(F.max(F.struct("met", "id")).alias("centre"))
+    spokes = materialize(blocks.join(centres, "block").where(F.col("id") != F.col("centre.id"))
+                         .select("id", "centre").distinct(), "block-centres")
+
+    first = spokes.groupBy("id").agg(F.max("centre").alias("centre")).select("id", F.col("centre.id").alias("centre"))
+    spokes = spokes.select("id", F.col("centre.id").alias("centre"))
     links = materialize(verify(_pairs(first, "id", "centre")), "block-links")
     labels = connected_components(links)
 

@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blazeline.llm.common import materialize, read_table
+from blazeline.llm.common import broadcast_if_small, materialize, read_table
 from blazeline.llm.components import components_in_blocks
 
 WIDTH = 5
@@ -169,20 +169,35 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` without the text, each row with its group.
 
     Adds ``group_id``, the smallest ``doc_id`` of the texts reachable by links of
-    similarity 0.8 or more, and ``kept``, true for that one. Equal texts are one text
-    from the start. Null and wordless texts are in nobody's group but their own.
+    similarity 0.8 or more, ``kept``, true for that document, and ``row_key``, which names
+    the document by id and text. Equal texts are one text from the start. All null and
+    empty texts are equal; a null id comes last.
     """
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    keyed = docs.select("doc_id", key.alias("id"))
-    wordless = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", "")) == ""
-    texts = materialize(docs.where(~wordless).select(key.alias("id"), "text").dropDuplicates(["id"]), "distinct-texts")
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select("doc_id", row_key().alias("row_key"), F.xxhash64(text).alias("id"))
+    texts = materialize(docs.select(F.xxhash64(text).alias("id"), text.alias("text")).dropDuplicates(["id"]),
+                        "distinct-texts")
     groups = near_duplicate_texts(texts)
-    named = keyed.join(groups, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component"))
-    heads = named.groupBy("component").agg(F.min("doc_id").alias("group_id"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    named = keyed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    heads = named.groupBy("component").agg(F.min(place).alias("head"))
     return named.join(heads, "component").select(
-        "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+        "doc_id", F.col("head.doc_id").alias("group_id"), (F.col("head.row_key") == F.col("row_key")).alias("kept"), "row_key")
+
+
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their groups, with their columns; repeated rows once."""
+    kept = materialize(group_near_duplicates(docs).where("kept").select("row_key").distinct(), "kept-documents")
+    return (docs.select(F.struct(*docs.columns).alias("_row"), row_key().alias("_key"))
+            .join(broadcast_if_small(kept), F.col("_key") == F.col("row_key"), "left_semi")
+            .dropDuplicates(["_key"]).select("_row.*"))
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group and verdict of every document."""
-    return group_near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs).drop("row_key")

@@ -72,6 +72,7 @@ def test_groups_match_all_pairs(spark):
     got = near_dedup.group_near_duplicates(docs).collect()
     expected = brute_components([i for i, _ in rows], links)
     blank = {900: 900, 901: 900, 902: 902}
+    assert near_dedup.keep_one_of_each_group(docs.unionByName(docs)).count() == sum(r.kept for r in got)
     assert {r.doc_id: r.group_id for r in got} == expected | blank
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
     assert near_dedup.group_near_duplicates(docs.limit(0)).count() == 0
