@@ -26,8 +26,8 @@ from blazeline.schemas import BASE_INCIDENT_SCHEMA, INCIDENT_COLUMNS
 from blazeline.sources import exports as exports_source
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
-from blazeline.sources.sinks import path_exists, write_version
-from blazeline.sources.tables import scan_table, table_path
+from blazeline.sources.sinks import write_version
+from blazeline.sources.tables import scan_table
 
 AS_OF = era_c.DEFAULT_AS_OF
 
@@ -116,8 +116,7 @@ def yearly_casualty_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def resolved_casualty_rows(spark: SparkSession, root: str) -> DataFrame:
     codes = _t(spark, root, "sit_codes")
-    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes),
-                                 codes)
+    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes))
     return rows.select("src_row", "inc209r_identifier", "category", "responder_public_flag",
                        "qty_to_date", "data_year")
 
@@ -125,8 +124,7 @@ def resolved_casualty_rows(spark: SparkSession, root: str) -> DataFrame:
 def casualty_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per 2013+ report: public and total fatalities, injuries and evacuations."""
     codes = _t(spark, root, "sit_codes")
-    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes),
-                                 codes)
+    rows = resolve_casualty_rows(_t(spark, root, "sit_casualties"), _yearly_casualty_codes(codes))
     return _casualty_summary(rows)
 
 
@@ -161,64 +159,18 @@ def _historical(spark, root, order_as_text=False):
                             _era_c(spark, root, order_as_text=order_as_text))
 
 
-HISTORICAL_INPUTS = ["imsr_informations", "imsr_structures", "imsr_incidents",
-                     "imsr_incident_structures", "sit_reports", "sit_structures",
-                     "sit_casualties", "sit_codes", "sit_incidents", "fips_codes"]
-
-# Historical tables written in this session, keyed by the identity of their inputs.
-_WRITTEN_HISTORICAL: dict[tuple, str] = {}
-
-
-def _inputs_identity(spark: SparkSession, root: str, names: list[str]) -> tuple:
-    """(path, bytes, files, modification time) of each input table: changes when data does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        summary = fs.getContentSummary(path)
-        out.append((str(path), summary.getLength(), summary.getFileCount(),
-                    status.getModificationTime()))
-    return tuple(out)
+def _historical_tagged(spark, root, order_as_text=False):
+    """The historical table with each row's source layout ('A', 'B', 'C') in ``layout``."""
+    return historical.build_tagged(_era_a(spark, root, order_as_text),
+                                   _era_b(spark, root, order_as_text),
+                                   _era_c(spark, root, order_as_text=order_as_text))
 
 
 def write_historical(spark: SparkSession, root: str, table_root: str | None = None,
                      order_as_text: bool = False) -> str:
-    """Build the historical table and write it as a new version; returns its path.
-
-    The written table also keeps each row's source layout ('A', 'B', 'C') in a
-    ``layout`` column, so per-layout analyses can read it too.
-    """
-    key = (order_as_text, _inputs_identity(spark, root, HISTORICAL_INPUTS))
-    table_root = table_root or new_work_dir(spark, "historical")
-    tagged = historical.build_tagged(_era_a(spark, root, order_as_text),
-                                     _era_b(spark, root, order_as_text),
-                                     _era_c(spark, root, order_as_text=order_as_text))
-    path = write_version(tagged, table_root)
-    _WRITTEN_HISTORICAL[key] = path
-    return path
-
-
-def written_historical(spark: SparkSession, root: str) -> DataFrame:
-    """The written historical table (see :func:`written_historical_tagged`), 19 columns."""
-    return written_historical_tagged(spark, root).select(*INCIDENT_COLUMNS)
-
-
-def written_historical_tagged(spark: SparkSession, root: str) -> DataFrame:
-    """The historical table as written in this session from the same inputs, else newly written.
-
-    The full-series analyses read the written table, as the quality report reads the
-    historical output, instead of rebuilding the three layouts for every analysis.
-    A change to any input table (size, file count or modification time) forces a
-    new build.
-    """
-    key = (False, _inputs_identity(spark, root, HISTORICAL_INPUTS))
-    path = _WRITTEN_HISTORICAL.get(key)
-    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
-        path = write_historical(spark, root)
-    return spark.read.parquet(path)
+    """Build the historical table and write it as a new version; returns its path."""
+    return write_version(_historical_tagged(spark, root, order_as_text),
+                         table_root or new_work_dir(spark, "historical"))
 
 
 def historical_table(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +191,7 @@ def build_historical_text_order(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_incidents_across_eras(spark: SparkSession, root: str) -> DataFrame:
     """The historical table with each id kept only from the newest layout reporting it."""
-    return historical.dedupe_across_layouts(written_historical_tagged(spark, root))
+    return historical.dedupe_across_layouts(_historical_tagged(spark, root))
 
 
 # ---------------------------------------------------------------- current feed
@@ -320,7 +272,7 @@ def latest_report_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def all_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Historical plus current incidents, as the quality report reads them."""
-    return series.all_incidents(written_historical(spark, root), current_table(spark, root))
+    return series.all_incidents(historical_table(spark, root), current_table(spark, root))
 
 
 def state_year_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -332,14 +284,14 @@ def largest_fires_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_historical_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return series.current_historical_overlap(written_historical(spark, root),
+    return series.current_historical_overlap(historical_table(spark, root),
                                              current_table(spark, root))
 
 
 def _sources(spark, root):
     # Zero-cleaning of the written table changes neither rows, ids nor the count of
     # non-zero areas, so the per-source analyses can read it instead of the layouts.
-    layouts = written_historical_tagged(spark, root).withColumnRenamed("layout", "source")
+    layouts = _historical_tagged(spark, root).withColumnRenamed("layout", "source")
     return series.sources_union({"layouts": layouts, "current": current_table(spark, root)})
 
 
@@ -512,7 +464,7 @@ def harmonize_era_c_with_exports(spark: SparkSession, root: str,
 def refresh_current(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream the landed feed snapshots into a versioned current table and return it.
 
-    The landing folder is ``root`` (files named ``feed_records*.parquet``); the
+    The landed files are ``feed_records*.parquet`` under ``root`` (files or folders of them); the
     table, its audit rows and the stream checkpoint live in a fresh folder under
     ``spark.checkpoint.dir``.
     """
@@ -520,8 +472,7 @@ def refresh_current(spark: SparkSession, root: str, work_dir: str | None = None)
 
     work_dir = work_dir or new_work_dir(spark, "current")
     table_root = f"{work_dir}/table"
-    refresh.run_refresh(spark, root, table_root, f"{work_dir}/checkpoint",
-                        glob="feed_records*.parquet")
+    refresh.run_refresh(spark, f"{root}/feed_records*.parquet", table_root, f"{work_dir}/checkpoint")
     table = refresh.current_table(spark, table_root)
     if table is None:
         # No snapshot was applied: the table exists but is empty.
@@ -534,6 +485,5 @@ def stream_archive_ingest(spark: SparkSession, root: str, work_dir: str | None =
     from blazeline.streaming import ingest
 
     work_dir = work_dir or new_work_dir(spark, "ingest")
-    ingest.run_ingest(spark, root, f"{work_dir}/out", f"{work_dir}/checkpoint",
-                      glob="archive_exports*.parquet")
+    ingest.run_ingest(spark, f"{root}/archive_exports*.parquet", f"{work_dir}/out", f"{work_dir}/checkpoint")
     return ingest.ingested_status(spark, f"{work_dir}/out")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blazeline.operators.relational import bounded_broadcast
 
 CASUALTY_CODE_TYPE = "CASUALTY_ILLNESS_TYPE"
 
@@ -22,7 +21,6 @@ CASUALTY_LABELS = {
 }
 
 # Code tables hold a few hundred ids per year; this bounds the broadcast side.
-MAX_CODE_ROWS = 1_000_000
 
 
 def yearly_casualty_codes(codes: DataFrame) -> DataFrame:
@@ -39,16 +37,13 @@ def yearly_casualty_codes(codes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def resolve_casualty_rows(casualties: DataFrame, yearly_codes: DataFrame,
-                          code_table: DataFrame | None = None) -> DataFrame:
+def resolve_casualty_rows(casualties: DataFrame, yearly_codes: DataFrame) -> DataFrame:
     """Label each casualty row with its category using its own year's codes.
 
-    Plain equality: null codes and codes of another year match nothing. The codes
-    are broadcast once their size is proven; ``code_table``, the raw lookup table
-    the yearly codes come from, gives that bound without a shuffle.
+    Plain equality: null codes and codes of another year match nothing. Spark
+    broadcasts the codes by their size.
     """
-    codes = bounded_broadcast(yearly_codes, MAX_CODE_ROWS, source=code_table).withColumnRenamed(
-        "data_year", "_code_year")
+    codes = yearly_codes.withColumnRenamed("data_year", "_code_year")
     cond = ((casualties["data_year"] == codes["_code_year"])
             & (casualties["cit_identifier"] == codes["lucodes_identifier"]))
     return casualties.join(codes, cond, "inner").drop("_code_year", "lucodes_identifier")

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from blazeline.functions.dates import parse_month_first_timestamp
 
 # Row count above which a lookup is not broadcast but joined with a shuffle.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def select_available(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -134,22 +133,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return out.drop(*[f"_rk_{rk}" for _, rk in pairs])
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      source: DataFrame | None = None) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
-
-    ``source`` may name the raw table ``df`` is filtered or de-duplicated from; its
-    row count bounds ``df`` and is cheaper to check (no shuffle). Beyond the bound
-    the DataFrame is returned unhinted, so the join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if has_at_most(source if source is not None else df, max_rows) else df
-
-
 def keep_single_valued(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Keep key groups whose non-null ``value`` takes exactly one distinct value.
 

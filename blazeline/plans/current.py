@@ -182,8 +182,10 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
 
 def retained_incidents(records: DataFrame) -> DataFrame:
     """Ids kept although the last applied snapshot no longer lists them."""
-    state = current_state(records)
-    last = state.agg(F.max("snapshot_id").alias("_last"))
+    rows, checks = applied_latest_rows(records)
+    state = top_per_key(rows, ["ics_id"], [F.col("snapshot_id").desc()])
+    # A passed snapshot may hold no readable report, so its id comes from the checks.
+    last = checks.where("passed").agg(F.max("snapshot_id").alias("_last"))
     return (state.crossJoin(F.broadcast(last))
             .where(F.col("snapshot_id") < F.col("_last"))
             .select("ics_id", F.col("snapshot_id").alias("last_snapshot_id")))

@@ -548,7 +548,7 @@ FROM c
 
 RETAINED_INCIDENTS = f"""
 SELECT ics_id, snapshot_id AS last_snapshot_id FROM ({_CURRENT_STATE})
-WHERE snapshot_id < (SELECT max(snapshot_id) FROM ({_CURRENT_STATE}))
+WHERE snapshot_id < (SELECT max(snapshot_id) FROM ({CHECK_FEED_AREA_UNITS}) WHERE passed)
 """
 
 LATEST_REPORT_ACROSS_SNAPSHOTS = (

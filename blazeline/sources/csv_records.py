@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -16,6 +17,9 @@ from pyspark import cloudpickle
 
 STATUS_OK, STATUS_EMPTY, STATUS_FAILED = "ok", "empty", "failed"
 
+# Read after a file's own lines, to see that its last record has ended.
+LAST_LINE = "\x00end of file"
+
 # Rows emitted per Arrow batch.
 BATCH_ROWS = 10_000
 
@@ -37,9 +41,10 @@ def parse_csv_text(text: str | None) -> tuple[str, list[str] | None, list[list[s
     """
     if not text:
         return STATUS_EMPTY, None, []
-    try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
-    except csv.Error:
+    csv.field_size_limit(sys.maxsize)  # a remark may be of any length
+    lines = itertools.chain(io.StringIO(text, newline=""), ["\n", LAST_LINE])
+    rows = [r for r in csv.reader(lines) if r]
+    if rows.pop() != [LAST_LINE]:  # swallowed by a quote that never closes
         return STATUS_FAILED, None, []
     if not rows:
         return STATUS_EMPTY, None, []

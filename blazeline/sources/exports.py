@@ -107,6 +107,10 @@ def table_columns(parsed: DataFrame) -> dict[str, list[str]]:
     return out
 
 
+# Columns that converted tables have besides the exported ones; a header of that name is renamed.
+BOOKKEEPING = frozenset({"path", "record_no", "data_year", "batch_id"})
+
+
 def records_as_text(parsed: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """One table's records with one text column per name, plus path, line number and year."""
     status = file_status(parsed).where((F.col("table_name") == table_name)
@@ -117,7 +121,8 @@ def records_as_text(parsed: DataFrame, table_name: str, columns: list[str]) -> D
     joined = recs.join(heads, "path")
     m = F.map_from_arrays("names", "fields")
     return joined.select("path", "record_no", "data_year",
-                         *[F.element_at(m, F.lit(c)).alias(c) for c in columns])
+                         *[F.element_at(m, F.lit(c)).alias(f"{c}_exported" if c in BOOKKEEPING else c)
+                           for c in columns])
 
 
 def write_tables(parsed: DataFrame, out_root: str) -> dict[str, str]:

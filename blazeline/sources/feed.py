@@ -14,10 +14,7 @@ from pyspark.sql import types as T
 
 from blazeline.schemas import FEED_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_RECORD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in FEED_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
 
 
 def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +49,13 @@ def read_json_lines_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    text = F.trim(F.col("record"))
-    parsed = F.from_json("record", _RECORD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    is_object = (parsed.getField(_CORRUPT).isNull() & text.startswith("{") & text.endswith("}"))
-    return records.withColumn("_json", parsed).withColumn("_is_object", is_object)
+    # As the only element of an array, a record must be one whole JSON value: text around
+    # it, a second object or a missing brace makes the array unreadable or longer.
+    elements = F.from_json(F.concat(F.lit("["), "record", F.lit("]")), T.ArrayType(_RECORD_SCHEMA),
+                           {"allowSingleQuotes": "false"})
+    only = F.get(elements, F.lit(0))
+    is_object = F.coalesce((F.size(elements) == 1) & only.isNotNull(), F.lit(False))
+    return records.withColumn("_json", only).withColumn("_is_object", is_object)
 
 
 def flatten_feed_records(records: DataFrame) -> DataFrame:

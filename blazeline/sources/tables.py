@@ -23,50 +23,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Columns that identify a row of each table family without src_row, used to spread
-# a single-split scan evenly.
-SPREAD_KEYS = {
-    "feed_records": ("snapshot_id", "record_pos"),
-    "archive_exports": ("path",),
-}
-
-
 def scan_table(spark: SparkSession, root: str, name: str,
                years: tuple[int, int] | None = None) -> DataFrame:
     """Read one table family, optionally only the archive years ``years`` (inclusive)."""
     df = spark.read.parquet(table_path(root, name))
     if years is not None:
         df = df.where(F.col("data_year").between(years[0], years[1]))
-    return spread_coarse_scan(spark, df, SPREAD_KEYS.get(name, ("src_row",)))
-
-
-# Target Parquet input per spread piece: about ten thousand report rows.
-SPREAD_BYTES = 256 * 1024
-
-
-def spread_coarse_scan(spark: SparkSession, df: DataFrame,
-                       keys: tuple[str, ...] = ("src_row",)) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the session has task slots.
-
-    A table stored as a few large row groups is read by a few tasks, and every
-    per-row expression before the first shuffle (date parsing, id building) would
-    run on a few cores. Such a scan is spread into pieces of about ``SPREAD_BYTES``
-    of input (estimated from the files), at most one per task slot; scans with as
-    many splits as slots pass through unchanged. The keys identify rows (the unique
-    row number where there is one), so the spread is even; only the columns the
-    plan needs are shuffled (column pruning passes the repartition).
-    """
-    if not all(k in df.columns for k in keys):
-        return df
-    slots = spark.sparkContext.defaultParallelism
-    splits = df._jdf.rdd().getNumPartitions()
-    if splits >= slots:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    pieces = min(slots, -(-size // SPREAD_BYTES))
-    if pieces <= splits:
-        return df
-    return df.repartition(int(pieces), *keys)
+    return df
 
 
 def scan_yearly_extracts(spark: SparkSession, root: str, names: Sequence[str],

@@ -40,7 +40,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
     done = read_status(spark, out_root)
     files = batch.select("path", "content")
     if done is not None:
-        files = files.join(done.select("path"), "path", "left_anti")
+        # A replayed batch converts its own files again and overwrites their rows.
+        earlier = done.where(F.col("batch_id") != batch_id).select("path")
+        files = files.join(earlier, "path", "left_anti")
     staged = f"{out_root.rstrip('/')}/_parsed/batch_id={batch_id}"
     ex.parse_exports(files).write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -18,5 +19,7 @@ def landing_schema(spark: SparkSession, landing_dir: str, glob: str | None,
         reader = reader.option("pathGlobFilter", glob)
     try:
         return reader.parquet(landing_dir).schema
-    except Exception:
-        return default
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing landed yet
+            return default
+        raise

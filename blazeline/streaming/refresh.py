@@ -1,32 +1,29 @@
 """Fold landed feed snapshots into the current incident table as they arrive.
 
 The landing folder receives Parquet files of feed records (one row per record,
-with ``snapshot_id``). A file-source stream picks up new files; every micro-batch
-applies its snapshots in increasing order:
-
-* the snapshot's latest report per incident id is checked for area units; a
-  failing snapshot is recorded as rejected and the table is left unchanged;
-* otherwise the new state is the snapshot's rows plus the previous state's rows
-  whose incident id it lacks, written as a new table version named by the
-  snapshot id (see :mod:`blazeline.sources.sinks`).
-
-The versions of one batch depend only on the state before it, so they are written
-concurrently. Every snapshot also gets an audit row, written after its batch's
-versions. The stream's checkpoint records which files were consumed, so a restart
-resumes with the next landed file; a snapshot whose id is not above the last
-audited one (a replay, or a snapshot landed twice) changes nothing. All state lives under the given folders, which should sit in the shared
-``spark.checkpoint.dir``.
+with ``snapshot_id``). A file-source stream picks up new files. The latest report per
+snapshot and incident id is kept for every snapshot ever landed, so a snapshot that
+comes late, in several files or again is judged and applied as a whole. Every
+micro-batch then applies its snapshots in increasing order:
+
+* a snapshot whose latest reports fail the check of area units is recorded as
+  rejected and leaves the table unchanged;
+* otherwise a new table version takes its rows, except those of incidents that a newer
+  snapshot already supplied.
+
+Each version adds one snapshot to the version before it. Versions are numbered by batch
+and place in the batch, so a batch that was interrupted finds the versions it had
+written and goes on after them. All state lives under the given folders, which should
+sit in the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blazeline.operators.relational import top_per_key
+from blazeline.operators.relational import latest_per_key, top_per_key
 from blazeline.plans import current
 from blazeline.schemas import FEED_RECORD_SCHEMA
 from blazeline.sources import sinks
@@ -40,78 +37,63 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
+# Leaves room for the versions of one batch, one per snapshot, below those of the next.
+VERSIONS_PER_BATCH = 1_000_000
+
+
 def _audit_root(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/_audit"
 
 
 def read_audit(spark: SparkSession, table_root: str) -> DataFrame:
-    """Audit rows of every snapshot seen so far (empty before the first one)."""
+    """The last verdict on every snapshot seen so far (empty before the first one)."""
     root = _audit_root(table_root)
     if not sinks.path_exists(spark, root):
         return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(root).select(*AUDIT_SCHEMA.names)
-
+    rows = spark.read.parquet(root)
+    return top_per_key(rows, ["snapshot_id"], [F.col("batch_id").desc()]).select(*AUDIT_SCHEMA.names)
 
-def _audited(spark: SparkSession, table_root: str) -> tuple[int | None, int | None]:
-    """Largest audited snapshot id, and largest audited snapshot that was applied."""
-    row = read_audit(spark, table_root).agg(
-        F.max("snapshot_id").alias("seen"),
-        F.max(F.when(F.col("status") == "applied", F.col("snapshot_id"))).alias("applied")).first()
-    return row["seen"], row["applied"]
 
-
-def _version_state(spark: SparkSession, base: DataFrame | None, applied_rows: DataFrame,
-                   snapshot_id: int, table_root: str) -> str:
-    """Write the table as it stands after ``snapshot_id``; returns the version path.
-
-    For every incident id the row of the newest applied snapshot up to this one
-    wins; rows of earlier batches come from ``base`` (the last audited version).
-    """
-    rows = applied_rows.where(F.col("snapshot_id") <= F.lit(snapshot_id))
-    if base is not None:
-        rows = base.unionByName(rows)
-    state = top_per_key(rows, ["ics_id"], [F.col("snapshot_id").desc()])
-    return sinks.write_version(state, table_root, version=snapshot_id)
+def _keep(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store a batch's rows, replacing those of an earlier attempt; returns all batches' rows."""
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    return df.sparkSession.read.parquet(root).where(F.col("batch_id") <= batch_id)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str,
-                parallel_versions: int = 8) -> list:
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> list:
     """Apply the snapshots of one micro-batch in increasing id order.
 
-    Latest reports and unit checks are computed once for every snapshot of the
-    batch (one row per snapshot is collected). Each applied snapshot then gets its
-    own table version; the versions of one batch depend only on the state before
-    the batch, so up to ``parallel_versions`` of them are written concurrently.
-    The batch's audit rows are written last: a batch interrupted before that is
-    replayed whole, overwriting the same versions with the same content.
-    Returns the batch's audit rows.
+    One row per snapshot is collected. Returns the batch's audit rows.
     """
-    batch = batch.persist()
-    latest = current.latest_feed_reports(batch).persist()
-    try:
-        checks = sorted(current.unit_checks(batch, latest).collect(),
-                        key=lambda r: r["snapshot_id"])
-        seen, last_applied = _audited(spark, table_root)
-        pending = [c for c in checks if seen is None or int(c["snapshot_id"]) > seen]
-        applied = [int(c["snapshot_id"]) for c in pending if c["passed"]]
-        audit = [(int(c["snapshot_id"]), "applied" if c["passed"] else "rejected",
-                  int(c["latest_reports"]), int(c["bad_units"])) for c in pending]
-        if applied:
-            base = None
-            if last_applied is not None:
-                base = spark.read.parquet(f"{table_root}/{sinks.version_name(last_applied)}")
-            rows = current.harmonize_rows(latest).where(F.col("snapshot_id").isin(applied))
-            with ThreadPoolExecutor(max_workers=max(1, min(parallel_versions, len(applied)))) as pool:
-                list(pool.map(lambda sid: _version_state(spark, base, rows, sid, table_root),
-                              applied))
-        if audit:
-            # One audit folder per batch, overwritten if the batch is replayed.
-            (spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
-             .parquet(f"{_audit_root(table_root)}/batch_id={batch_id}"))
-        return audit
-    finally:
-        latest.unpersist()
-        batch.unpersist()
+    touched = sorted(r[0] for r in batch.select("snapshot_id").distinct().collect())
+    if not touched:
+        return []
+    reports = _keep(current.latest_feed_reports(batch), f"{table_root}/_reports", batch_id)
+    latest = latest_per_key(reports, ["snapshot_id", "ics_id"], "submitted_date", ["record_pos"],
+                            parsed=F.col("submitted_at"))
+    landed = _keep(batch.select("snapshot_id").distinct(), f"{table_root}/_landed", batch_id)
+    checks = {r["snapshot_id"]: r for r in current.unit_checks(landed, latest).collect()}
+    rows = current.harmonize_rows(latest)
+
+    # What the snapshots outside this batch leave; those in it are folded in one by one.
+    earlier = [i for i, c in checks.items() if c["passed"] and i not in set(touched)]
+    newest = [F.col("snapshot_id").desc()]
+    state = top_per_key(rows.where(F.col("snapshot_id").isin(earlier)), ["ics_id"], newest)
+    done = set(sinks.committed_versions(spark, table_root))
+    for place, snapshot_id in enumerate(touched):
+        if not checks[snapshot_id]["passed"]:
+            continue
+        version = batch_id * VERSIONS_PER_BATCH + place
+        if version not in done:
+            one = rows.where(F.col("snapshot_id") == snapshot_id)
+            sinks.write_version(top_per_key(state.unionByName(one), ["ics_id"], newest), table_root, version)
+        state = spark.read.parquet(f"{table_root}/{sinks.version_name(version)}")
+
+    audit = [(i, "applied" if checks[i]["passed"] else "rejected", checks[i]["latest_reports"],
+              checks[i]["bad_units"]) for i in touched]
+    (spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
+     .parquet(f"{_audit_root(table_root)}/batch_id={batch_id}"))
+    return audit
 
 
 def run_refresh(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from blazeline.plans import current
+from blazeline.sources.feed import flatten_feed_records
 from blazeline.streaming import refresh
 
 FEED = "snapshot_id long, landed_at timestamp_ntz, record_pos long, record string"
@@ -124,6 +125,35 @@ def test_stream_applies_each_snapshot_once(spark, scratch):
     assert again == final
 
 
+def test_late_split_and_repeated_snapshots_and_replayed_batches(spark, scratch):
+    s1, s2, s3 = _snapshots()
+    landed = [s3, s1[:1], s2, s1[1:], s3]
+    table = os.path.join(scratch, "table")
+    for batch_id, rows in enumerate(landed):
+        refresh.apply_batch(spark, spark.createDataFrame(rows, FEED), batch_id, table)
+        once = sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
+        refresh.apply_batch(spark, spark.createDataFrame(rows, FEED), batch_id, table)
+        assert sorted(tuple(r) for r in refresh.current_table(spark, table).collect()) == once
+    records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
+    assert once == sorted(tuple(r) for r in current.current_table(records).collect())
+
+
+def test_last_snapshot_without_reports_retains_all(spark):
+    s1, _, s3 = _snapshots()
+    page = [(9, s1[0][1], 1, "<html>busy</html>")]  # made up: an error page in place of records
+    records = spark.createDataFrame([*s1, *s3, *page], FEED)
+    assert current.retained_incidents(records).count() == current.current_table(records).count()
+
+
+def test_only_whole_json_objects_are_records(spark):
+    # Made-up records, the good ones first.
+    texts = ['{"STATE": "CO"}', '\n {"STATE": "CO"}\n', "{}", '{"STATE": "CO"} {"STATE": "CO"}', '{"STATE": "CO"}}',
+             "{'STATE': 'CO'}", "[]", "", "null", '{"STATE": "CO"', "1", '{"STATE": "CO"}, {"STATE": "UT"}']
+    rows = [(1, _snapshots()[0][0][1], i, t) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, FEED)
+    assert sorted(r.record_pos for r in flatten_feed_records(records).collect()) == [0, 1, 2]
+
+
 def test_stream_equals_batch_on_landed_table(spark, sf0001, scratch):
     table = os.path.join(scratch, "table")
     refresh.run_refresh(spark, sf0001, table, os.path.join(scratch, "ck"),

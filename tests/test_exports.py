@@ -196,3 +196,12 @@ def test_era_c_with_exports_matches_reference_on_extended_tables(spark, sf001, s
     got = jobs.harmonize_era_c_with_exports(spark, sf001)
     problems = compare(got, folder, duckdb_sql.HARMONIZE_ERA_C)
     assert not problems, "\n".join(problems)
+
+
+def test_long_fields_and_blanks_after_quotes_are_read():
+    from blazeline.sources.csv_records import parse_csv_text
+
+    long = "x" * 200_000  # made up, longer than Python's default limit for a field
+    assert parse_csv_text(f'A,B\n"Pine" ,{long}\n') == ("ok", ["A", "B"], [["Pine", long]])
+    assert parse_csv_text('A,B\n"Pine,1\n')[0] == "failed"
+    assert parse_csv_text('A,B\nPine,"1\n2"')[2] == [["Pine", "1\n2"]]

@@ -1,31 +1,30 @@
-"""Job-level behaviour: reuse of the written historical table within a session."""
+"""Jobs read the tables as they are, whatever ran before in the session."""
 
 from __future__ import annotations
 
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from blazeline import jobs
 
 
-def _version_dir(df) -> set[str]:
-    return {os.path.dirname(f) for f in df.inputFiles()}
-
-
-def test_written_historical_is_reused_until_an_input_changes(spark, sf0001, scratch):
-    root = os.path.join(scratch, "tables")
-    os.makedirs(root)
-    for name in jobs.HISTORICAL_INPUTS:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), root)
-    first = jobs.written_historical(spark, root)
-    again = jobs.written_historical(spark, root)
-    assert _version_dir(first) == _version_dir(again)
-    # Rewrite one input with a row fewer: the next analysis must rebuild.
-    path = os.path.join(root, "sit_codes.parquet")
-    pq.write_table(pq.read_table(path).slice(1), path)
-    rebuilt = jobs.written_historical(spark, root)
-    assert _version_dir(rebuilt) != _version_dir(first)
-    fresh = jobs.historical_table(spark, root)
-    assert rebuilt.exceptAll(fresh).count() == 0 and fresh.exceptAll(rebuilt).count() == 0
+def test_a_rewritten_file_is_seen_by_the_next_job(spark, sf0001, scratch):
+    for name in os.listdir(sf0001):
+        if name.startswith(("imsr_", "sit_", "fips_", "feed_records")):
+            shutil.copyfile(os.path.join(sf0001, name), os.path.join(scratch, name))
+    # The reports as a partitioned table, one file for each year.
+    path = os.path.join(scratch, "sit_reports.parquet")
+    reports = pq.read_table(path)
+    os.remove(path)
+    for year in pc.unique(reports["data_year"]).to_pylist():
+        os.makedirs(f"{path}/data_year={year}")
+        part = reports.filter(pc.equal(reports["data_year"], year)).drop_columns("data_year")
+        pq.write_table(part, f"{path}/data_year={year}/part.parquet")
+    before = jobs.all_incidents(spark, scratch).count()
+    year = max(pc.unique(reports["data_year"]).to_pylist())
+    pq.write_table(part.slice(0, 0), f"{path}/data_year={year}/part.parquet")
+    spark.catalog.refreshByPath(path)
+    assert jobs.all_incidents(spark, scratch).count() < before

@@ -1,4 +1,4 @@
-"""Table sources: yearly extract folders, versioned tables and scan spreading."""
+"""Table sources: yearly extract folders and versioned tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from blazeline.sources import sinks
-from blazeline.sources.tables import scan_yearly_extracts, spread_coarse_scan
+from blazeline.sources.tables import scan_yearly_extracts
 
 
 def test_yearly_extracts_take_year_and_row_order_from_files(spark, scratch):
@@ -35,20 +35,6 @@ def test_versions_become_current_only_when_committed(spark, scratch):
     assert [r.x for r in sinks.read_current(spark, root).collect()] == [2]
 
 
-def test_spread_only_coarse_scans(spark, scratch, monkeypatch):
-    from blazeline.sources import tables
-
-    path = os.path.join(scratch, "t.parquet")
-    pq.write_table(pa.table({"src_row": list(range(100))}), path)
-    df = spark.read.parquet(path)
-    slots = spark.sparkContext.defaultParallelism
-    assert spread_coarse_scan(spark, df) is df  # a few hundred bytes: not worth a shuffle
-    monkeypatch.setattr(tables, "SPREAD_BYTES", 1)
-    assert spread_coarse_scan(spark, df).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 100, numPartitions=slots).withColumnRenamed("id", "src_row")
-    assert spread_coarse_scan(spark, wide) is wide
-
-
 def test_parquet_schema_catalog_lists_footer_columns(spark, scratch):
     from blazeline.sources.tables import parquet_schema_catalog
 
