@@ -123,20 +123,24 @@ def _same(left: str, right: str) -> Column:
     return match
 
 
+def _described(docs: DataFrame, *columns) -> DataFrame:
+    """The columns with ``n_tokens`` and ``domain``: ``long`` from 1000 words on, else ``short``."""
+    n_tokens = count_tokens(F.col("text"))
+    form = F.when(n_tokens >= LONG_FORM_WORDS, "long").otherwise("short")
+    return docs.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), form.alias("domain"), *columns)
+
+
 def mix_table(docs: DataFrame) -> DataFrame:
     """Mix documents by form, language and source with equal weights among siblings.
 
-    The domain of a document is its form: ``long`` from 1000 words on, else ``short``.
     Returns each selected row as the struct ``row``, whatever its columns are called, with
     ``domain``, ``n_tokens`` and ``epoch``.
     """
-    n_tokens = count_tokens(F.col("text"))
-    return mix_documents(docs.select(
-        F.struct(*docs.columns).alias("row"), "doc_id", "lang", "source", n_tokens.alias("n_tokens"),
-        F.when(n_tokens >= LONG_FORM_WORDS, "long").otherwise("short").alias("domain")))
+    return mix_documents(_described(docs, F.struct(*docs.columns).alias("row")))
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The documents of the training mixture, once for each epoch that takes them."""
-    docs = read_table(spark, root, "documents").select("doc_id", "lang", "source", "text")
-    return mix_table(docs).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+    docs = _described(read_table(spark, root, "documents"), F.xxhash64("text").alias("text_key"))
+    return mix_documents(materialize(docs, "document-lengths")).select(
+        "doc_id", "domain", "lang", "source", "n_tokens", "epoch")
