@@ -20,10 +20,11 @@ from blazeline.operators.casualties import (
     resolve_casualty_rows,
     yearly_casualty_codes as _yearly_casualty_codes,
 )
-from blazeline.plans import current, era_a, era_b, era_c, historical, profiles, quality, series
+from blazeline.plans import current, era_a, era_b, era_c, extracts, histories, historical, profiles, quality, series
 from blazeline.plans import exports as exports_plan
 from blazeline.schemas import BASE_INCIDENT_SCHEMA, INCIDENT_COLUMNS
 from blazeline.sources import exports as exports_source
+from blazeline.sources import feed
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
 from blazeline.sources.sinks import write_version
@@ -194,6 +195,33 @@ def dedupe_incidents_across_eras(spark: SparkSession, root: str) -> DataFrame:
     return historical.dedupe_across_layouts(_historical_tagged(spark, root))
 
 
+def build_historical_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """The written historical table, built from yearly extract files; their status is written beside it."""
+    work_dir = new_work_dir(spark, "extracts")
+    table, status = extracts.build_historical(spark, _t(spark, root, "yearly_extracts"),
+                                              _t(spark, root, "fips_codes"), work_dir)
+    status.where("status = 'failed'").write.parquet(f"{work_dir}/failed_files")
+    return spark.read.parquet(write_version(table, f"{work_dir}/table"))
+
+
+def fire_growth_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each historical fire's burned area grew from report to report."""
+    return histories.growth(_t(spark, root, "imsr_informations"), _t(spark, root, "imsr_incidents"),
+                            _t(spark, root, "sit_reports"))
+
+
+def daily_active_fires(spark: SparkSession, root: str) -> DataFrame:
+    """Fires burning at once on each day, and their combined area."""
+    return histories.daily_active(fire_growth_history(spark, root))
+
+
+def losses_missed_by_last_report(spark: SparkSession, root: str) -> DataFrame:
+    """Losses of each fire's last report beside the highest ever reported."""
+    return histories.loss_peaks(*[_t(spark, root, name) for name in (
+        "imsr_informations", "imsr_structures", "imsr_incidents", "imsr_incident_structures",
+        "sit_reports", "sit_structures", "sit_casualties", "sit_codes")])
+
+
 # ---------------------------------------------------------------- current feed
 
 def _records(spark, root):
@@ -268,6 +296,31 @@ def latest_report_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return current.latest_across_snapshots(_records(spark, root))
 
 
+def feed_landing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How old the reports of each feed snapshot were when it landed."""
+    return current.landing_delay(_records(spark, root))
+
+
+def check_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each feed download could be read, and its number of reports."""
+    return feed.check_feed_files(feed.parse_feed_files(_t(spark, root, "feed_files")))
+
+
+def refresh_current_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The written current table, built from raw feed downloads.
+
+    Unreadable files and the unit checks of all snapshots are written beside it.
+    """
+    work_dir = new_work_dir(spark, "feed-files")
+    parsed = feed.parse_feed_files(_t(spark, root, "feed_files"))
+    feed.check_feed_files(parsed).where("status = 'failed'").write.parquet(f"{work_dir}/failed_files")
+    current.latest_flat_reports(feed.flatten_feed_files(parsed)).write.parquet(f"{work_dir}/latest_reports")
+    latest = spark.read.parquet(f"{work_dir}/latest_reports")
+    current.unit_checks(latest, latest).write.parquet(f"{work_dir}/snapshot_checks")
+    checks = spark.read.parquet(f"{work_dir}/snapshot_checks")
+    return spark.read.parquet(write_version(current.fold_latest(latest, checks), f"{work_dir}/table"))
+
+
 # ---------------------------------------------------------------- full series
 
 def all_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -275,6 +328,11 @@ def all_incidents(spark: SparkSession, root: str) -> DataFrame:
     return series.all_incidents(historical_table(spark, root), current_table(spark, root))
 
 
+def renamed_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Fires that the full series lists under several ids, because their name changed."""
+    return series.renamed_incidents(all_incidents(spark, root))
+
+
 def state_year_losses(spark: SparkSession, root: str) -> DataFrame:
     return series.state_year_losses(all_incidents(spark, root))
 

@@ -55,13 +55,17 @@ def with_feed_keys(flat: DataFrame) -> DataFrame:
 
 
 def latest_feed_reports(records: DataFrame) -> DataFrame:
-    """Per (snapshot, incident id), the last submitted record, whole.
+    """Per (snapshot, incident id), the last submitted record, whole."""
+    return latest_flat_reports(flatten_feed_records(records))
+
+
+def latest_flat_reports(flat: DataFrame) -> DataFrame:
+    """As :func:`latest_feed_reports`, of reports already read into text columns.
 
     Copies of a record (a snapshot landed twice) tie on every sort key and either
     copy wins, so no de-duplication pass is needed.
     """
-    keyed = with_feed_keys(flatten_feed_records(records))
-    return latest_per_key(keyed, ["snapshot_id", "ics_id"], "submitted_date",
+    return latest_per_key(with_feed_keys(flat), ["snapshot_id", "ics_id"], "submitted_date",
                           ["record_pos"], parsed=F.col("submitted_at"))
 
 
@@ -142,6 +146,29 @@ def current_state(records: DataFrame) -> DataFrame:
     return top_per_key(rows, ["ics_id"], [F.col("snapshot_id").desc()])
 
 
+def fold_latest(latest: DataFrame, checks: DataFrame) -> DataFrame:
+    """The current table from snapshots' latest reports and the snapshots' unit checks."""
+    applied = checks.where("passed").select("snapshot_id")
+    rows = harmonize_rows(latest).join(applied, "snapshot_id", "left_semi")
+    return top_per_key(rows, ["ics_id"], [F.col("snapshot_id").desc()]).drop("snapshot_id")
+
+
+def landing_delay(records: DataFrame) -> DataFrame:
+    """Per snapshot, how many hours before its landing its reports were submitted.
+
+    Reports without a readable time count as ``undated`` and have no delay.
+    """
+    flat = distinct_records(records)
+    since = F.col("landed_at").cast("timestamp_ntz") - parse_month_first_timestamp("submitted_date")
+    hours = flat.select("snapshot_id", (since.cast("interval second").cast("decimal(20,6)").cast("double") / 3600).alias("h"))
+    delays = hours.groupBy("snapshot_id").agg(
+        F.count("*").alias("reports"), F.count_if(F.col("h").isNull()).alias("undated"),
+        F.min("h").alias("min_hours"), F.median("h").alias("median_hours"), F.max("h").alias("max_hours"),
+        (F.max("h") - F.min("h")).alias("spread_hours"))
+    return (records.select("snapshot_id").distinct().join(delays, "snapshot_id", "left")
+            .fillna(0, ["reports", "undated"]))
+
+
 def current_table(records: DataFrame) -> DataFrame:
     """The current incident table after folding every landed snapshot in order."""
     return current_state(records).drop("snapshot_id")

@@ -38,9 +38,7 @@ def stage_parsed(spark: SparkSession, files: DataFrame, work_dir: str) -> DataFr
     Later steps (status, per-table writes, typing) read the staged rows instead of
     re-running the parser, and the written stage survives executor loss.
     """
-    path = f"{work_dir.rstrip('/')}/_parsed"
-    ex.parse_exports(files).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return ex.stage_exports(files, f"{work_dir.rstrip('/')}/_parsed")
 
 
 def convert(spark: SparkSession, files: DataFrame, out_root: str) -> tuple[DataFrame, str]:

@@ -1,16 +1,17 @@
 """Yearly quality profile: log-scale box statistics of ten measures.
 
 The statistics are computed on ``ln(value)`` of positive values, so null, zero and
-negative values drop out (and are counted). Exact quartiles rank each (year,
-measure) group with one window sort (spillable) and interpolate linearly between
-neighbouring ranks; the approximate variant uses ``percentile_approx`` sketches
+negative values drop out (and are counted). Exact quartiles interpolate linearly between
+neighbouring ranks, found by counting narrow value ranges first; the approximate variant uses ``percentile_approx`` sketches
 that merge map-side. Whiskers and outliers need the quartiles first, so they take
 a second pass joined to the (small) per-group statistics.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASURES = [
@@ -28,6 +29,7 @@ MEASURES = [
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_IQR = 1.5
+RANGES_PER_LOG = 64         # a value range is about 1.6 % wide
 
 # The statistics have ten rows per calendar year. They are computed by a shuffle
 # stage, so adaptive execution sees their real size and broadcasts them to the
@@ -58,32 +60,43 @@ def _counts(long: DataFrame) -> DataFrame:
 
 
 def exact_log_quartiles(long: DataFrame) -> DataFrame:
-    """Per (year, name): ``lq1, lmedian, lq3``, linear interpolation at (n-1)p of sorted logs."""
-    pos = _positive_logs(long)
-    part = Window.partitionBy("year", "name")
-    ranked = (pos.withColumn("_r", F.row_number().over(part.orderBy("lv")))
-                 .withColumn("_n", F.count(F.lit(1)).over(part)))
-    pos_h = {k: (F.col("_n") - 1) * p for k, p in QUARTILES.items()}
-    lo = {k: F.floor(h) + 1 for k, h in pos_h.items()}
-    hi = {k: F.ceil(h) + 1 for k, h in pos_h.items()}
-    wanted = None
-    for k in QUARTILES:
-        cond = (F.col("_r") == lo[k]) | (F.col("_r") == hi[k])
-        wanted = cond if wanted is None else wanted | cond
-    picks = ranked.where(wanted)
-    aggs = []
-    for k in QUARTILES:
-        aggs += [F.max(F.when(F.col("_r") == lo[k], F.col("lv"))).alias(f"_lo_{k}"),
-                 F.max(F.when(F.col("_r") == hi[k], F.col("lv"))).alias(f"_hi_{k}"),
-                 F.max(pos_h[k] - F.floor(pos_h[k])).alias(f"_f_{k}")]
-    g = picks.groupBy("year", "name").agg(*aggs)
-    return g.select("year", "name", *[
-        (F.col(f"_lo_{k}") + F.col(f"_f_{k}") * (F.col(f"_hi_{k}") - F.col(f"_lo_{k}")))
-        .alias(f"l{k}") for k in QUARTILES])
+    """Per (year, name): ``lq1, lmedian, lq3``, linear interpolation at (n-1)p of sorted logs.
+
+    ``q1, median, q3`` are the same as values. Equal values are counted first. Counts of
+    narrow value ranges then tell which ranges hold the wanted ranks, and only the values
+    of those are sorted, so no task sees a whole group.
+    """
+    group = ["year", "name"]
+    counts = (_positive_logs(long).groupBy(*group, "lv").agg(F.count("*").alias("_c"))
+              .withColumn("_range", F.floor(F.col("lv") * RANGES_PER_LOG)))
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("_c").alias("_in"))
+    # A double's log spans about 1,450, which bounds the ranges of a group.
+    part = Window.partitionBy(*group)
+    ranges = (ranges.withColumn("_before", F.sum("_in").over(part.orderBy("_range")) - F.col("_in"))
+              .withColumn("_n", F.sum("_in").over(part)))
+    place = {k: (F.col("_n") - 1) * p for k, p in QUARTILES.items()}
+    ranks = {k: (F.floor(h) + 1, F.ceil(h) + 1) for k, h in place.items()}
+
+    def holds(first: Column, last: Column) -> Column:
+        return reduce(lambda x, y: x | y, [r.between(first, last) for pair in ranks.values() for r in pair])
+
+    wanted = ranges.where(holds(F.col("_before") + 1, F.col("_before") + F.col("_in")))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*group, "_range").orderBy("lv"))
+    ranked = (counts.join(wanted, [*group, "_range"])
+              .withColumn("_last", upto).withColumn("_first", F.col("_last") - F.col("_c") + 1))
+    picks = []
+    for k, (lo, hi) in ranks.items():
+        for side, rank in (("lo", lo), ("hi", hi)):
+            picks.append(F.max(F.when(rank.between(F.col("_first"), F.col("_last")), F.col("lv"))).alias(f"_{side}_{k}"))
+        picks.append(F.max(place[k] - F.floor(place[k])).alias(f"_f_{k}"))
+    picked = ranked.groupBy(*group).agg(*picks)
+    logs = picked.select(*group, *[
+        (F.col(f"_lo_{k}") + F.col(f"_f_{k}") * (F.col(f"_hi_{k}") - F.col(f"_lo_{k}"))).alias(f"l{k}") for k in QUARTILES])
+    return logs.withColumns({k: F.exp(f"l{k}") for k in QUARTILES})
 
 
 def approx_log_quartiles(long: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per (year, name): quartile logs from ``percentile_approx`` on the values.
+    """Per (year, name): quartiles from ``percentile_approx`` and their logs.
 
     The log is monotonic, so ranking the values ranks their logs; each quartile is
     a value of the group.
@@ -91,8 +104,8 @@ def approx_log_quartiles(long: DataFrame, accuracy: int = 10000) -> DataFrame:
     pos = _positive_logs(long)
     q = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
     g = pos.groupBy("year", "name").agg(q.alias("_q"))
-    return g.select("year", "name", *[F.ln(F.col("_q")[i]).alias(f"l{k}")
-                                      for i, k in enumerate(QUARTILES)])
+    return g.select("year", "name", *[F.col("_q")[i].alias(k) for i, k in enumerate(QUARTILES)],
+                    *[F.ln(F.col("_q")[i]).alias(f"l{k}") for i, k in enumerate(QUARTILES)])
 
 
 def fences(quartiles: DataFrame) -> DataFrame:
@@ -125,7 +138,7 @@ def box_stats(long: DataFrame, approx: bool = False) -> DataFrame:
            .join(whiskers, ["year", "name"], "left"))
     return out.select(
         "year", "name", "n", "n_dropped", "whisker_low",
-        F.exp("lq1").alias("q1"), F.exp("lmedian").alias("median"), F.exp("lq3").alias("q3"),
+        "q1", "median", "q3",
         "whisker_high", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"))
 
 

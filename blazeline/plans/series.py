@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blazeline.functions.text import normalize_name
 from blazeline.operators.relational import top_per_key, union_by_name
 from blazeline.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
@@ -116,3 +117,19 @@ def irwin_coverage_by_year(era_c_incidents: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.count_if(has).alias("with_irwin_id"),
                  F.count_if(~has).alias("without_irwin_id")))
+
+
+def renamed_incidents(series: DataFrame) -> DataFrame:
+    """Fires, known by ignition year and number, that the series lists under several ids.
+
+    The id ends in the fire's name, so what stands before it is the same after a renaming.
+    Fires without a year or a number are left out.
+    """
+    name = F.coalesce(normalize_name("ics_name"), F.lit("NA"))
+    stem = F.substring("ics_id", F.lit(1), F.length("ics_id") - F.length(name) - 1)
+    return (series.select(stem.alias("stem"), "ics_id")
+            .where(~F.col("stem").startswith("NA_") & ~F.col("stem").endswith("_NA"))
+            .groupBy("stem", "ics_id").agg(F.count("*").alias("n"))
+            .groupBy("stem").agg(F.sort_array(F.collect_list("ics_id")).alias("ics_ids"),
+                                 F.count("*").cast("int").alias("n_ids"), F.sum("n").alias("n_rows"))
+            .where("n_ids >= 2"))

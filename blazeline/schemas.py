@@ -122,3 +122,29 @@ ERA_B_REPORT_SCHEMA = T.StructType([
     T.StructField("data_year", T.IntegerType()),
     T.StructField("src_row", T.LongType()),
 ])
+
+# The other extracts of the 1999-2013 layouts, as exported files are typed.
+INFORMATION_SCHEMA = T.StructType([
+    *[T.StructField(c, S) for c in ("event_id", "startdate", "ename")],
+    *[T.StructField(c, D) for c in ("acres", "latdeg", "latmin", "longdeg", "longmin")],
+    *[T.StructField(c, S) for c in ("repdate", "un_ustate")],
+])
+
+ERA_A_STRUCTURE_SCHEMA = T.StructType([
+    T.StructField("ii_event_id", S),
+    T.StructField("ii_repdate", S),
+    T.StructField("dcount", D),
+    T.StructField("tcount", D),
+])
+
+INCIDENT_REPORT_SCHEMA = T.StructType([
+    *[f for f in ERA_B_REPORT_SCHEMA.fields if f.name not in ("data_year", "src_row")],
+    T.StructField("injuries", D),
+])
+
+ERA_B_STRUCTURE_SCHEMA = T.StructType([
+    T.StructField("im_incident_number", S),
+    T.StructField("im_report_date", S),
+    T.StructField("destroyed", D),
+    T.StructField("threatened", D),
+])

@@ -11,7 +11,7 @@ the partitioned writes are Spark expressions and Spark writers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,14 +45,18 @@ def file_name(path: str = "path"):
     return F.regexp_extract(F.col(path), r"[^/]+$", 0)
 
 
+def table_name() -> Column:
+    """The table of an export file: its name without number, chunk suffix and extension."""
+    return F.regexp_replace(F.regexp_replace(file_name(), _NUMERIC_PREFIX, ""), _CHUNK_SUFFIX, "")
+
+
 def archive_manifest(files: DataFrame) -> DataFrame:
     """CSV exports with their year (first four digits of the path) and table name."""
     csv_files = files.where(F.col("path").endswith(".csv"))
-    table = F.regexp_replace(F.regexp_replace(file_name(), _NUMERIC_PREFIX, ""), _CHUNK_SUFFIX, "")
     return csv_files.select(
         "path",
         F.regexp_extract("path", r"[0-9]{4}", 0).try_cast("int").alias("data_year"),
-        table.alias("table_name"),
+        table_name().alias("table_name"),
         F.col("length").cast("bigint").alias("length"),
         (F.col("length") == 0).alias("is_empty"))
 
@@ -78,13 +82,22 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return csv_files.mapInPandas(csv_records.parse_partition, PARSED_SCHEMA)
 
 
+def stage_exports(files: DataFrame, path: str) -> DataFrame:
+    """Parse every export once into a written table, partitioned by ``file_table``.
+
+    Later steps read the staged rows, those of one table without the other tables'.
+    """
+    parsed = parse_exports(files).withColumn("file_table", table_name())
+    parsed.write.mode("overwrite").partitionBy("file_table").parquet(path)
+    return files.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
 def file_status(parsed: DataFrame) -> DataFrame:
     """One status row per export file: (path, data_year, table_name, rows, status)."""
     heads = parsed.where(F.col("record_no") == 0)
-    table = F.regexp_replace(F.regexp_replace(file_name(), _NUMERIC_PREFIX, ""), _CHUNK_SUFFIX, "")
     return heads.select(
         "path", F.regexp_extract("path", r"[0-9]{4}", 0).try_cast("int").alias("data_year"),
-        table.alias("table_name"), F.col("rows").cast("bigint").alias("rows"), "status")
+        table_name().alias("table_name"), F.col("rows").cast("bigint").alias("rows"), "status")
 
 
 def table_columns(parsed: DataFrame) -> dict[str, list[str]]:
@@ -111,9 +124,11 @@ def table_columns(parsed: DataFrame) -> dict[str, list[str]]:
 BOOKKEEPING = frozenset({"path", "record_no", "data_year", "batch_id"})
 
 
-def records_as_text(parsed: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+def records_as_text(parsed: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """One table's records with one text column per name, plus path, line number and year."""
-    status = file_status(parsed).where((F.col("table_name") == table_name)
+    if table and "file_table" in parsed.columns:  # partitions keep an empty name as null
+        parsed = parsed.where(F.col("file_table") == table)
+    status = file_status(parsed).where((F.col("table_name") == table)
                                        & (F.col("status") == STATUS_OK))
     heads = (parsed.where(F.col("record_no") == 0).select("path", "names")
              .join(status.select("path", "data_year"), "path"))

@@ -22,17 +22,45 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw snapshot files, each one JSON array of records, as (file, record_pos, record).
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Feed downloads, each a file with one JSON array of reports, as (path, snapshot_id, landed_at, content).
 
-    A JSON array cannot be split, so each file is read whole by one task
-    (``wholetext``); parallelism comes from many landed files. Each element keeps
-    its JSON text, so :func:`flatten_feed_records` reads it like any other record.
+    The snapshot id is the first number in the file's name. An array cannot be split, so
+    each file is read whole by one task; parallelism comes from many landed files.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value")
-    elements = F.from_json("value", T.ArrayType(T.StringType()))
-    return files.select("file", F.posexplode(elements).alias("record_pos", "record"))
+    files = spark.read.text(path, wholetext=True)
+    name = F.regexp_extract("_metadata.file_name", "[0-9]+", 0)
+    return files.select(F.col("_metadata.file_path").alias("path"), name.try_cast("bigint").alias("snapshot_id"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                        F.col("value").alias("content"))
+
+
+def parse_feed_files(files: DataFrame) -> DataFrame:
+    """Add ``reports``, the array of a file's reports; null unless it is one array of objects."""
+    # As the only element of another array, the content must be one whole array.
+    outer = F.from_json(F.concat(F.lit("["), "content", F.lit("]")), T.ArrayType(T.ArrayType(_RECORD_SCHEMA)),
+                        {"allowSingleQuotes": "false"})
+    only = F.get("_outer", F.lit(0))
+    whole = (F.size("_outer") == 1) & only.isNotNull() & ~F.exists(only, lambda report: report.isNull())
+    return files.withColumn("_outer", outer).withColumn("reports", F.when(whole, only)).drop("_outer")
+
+
+def check_feed_files(parsed: DataFrame) -> DataFrame:
+    """Per file of :func:`parse_feed_files`, whether it could be read and its number of reports."""
+    count = F.size("reports")
+    status = F.when(F.col("reports").isNull(), "failed").when(count == 0, "empty").otherwise("ok")
+    return parsed.select("path", "snapshot_id", status.alias("status"),
+                         F.when(F.col("reports").isNull(), 0).otherwise(count).cast("bigint").alias("records"))
+
+
+def flatten_feed_files(parsed: DataFrame) -> DataFrame:
+    """The reports of readable files, one text column per known field.
+
+    ``record_pos`` orders them by file path and place in the file.
+    """
+    reports = parsed.select("path", "snapshot_id", "landed_at", F.posexplode("reports").alias("pos", "report"))
+    fields = [F.col("report").getField(f).alias(f.lower()) for f in FEED_FIELDS]
+    return reports.select("snapshot_id", "landed_at", F.struct("path", "pos").alias("record_pos"), *fields)
 
 
 def read_json_lines_files(spark: SparkSession, path: str) -> DataFrame:

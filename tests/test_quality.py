@@ -114,3 +114,12 @@ def test_distinct_small_years_are_exact(spark):
     df = _series_rows(spark, [1.0] * 50 + [2.0] * 50)
     out = series.distinct_incidents_per_year(df.union(df)).collect()
     assert [(r.year, r.approx_incidents) for r in out] == [(2010, 100)]
+
+
+def test_quartiles_of_a_large_group_with_ties(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([np.exp(rng.normal(2, 3, 20_000)).round(3), np.full(7_001, 5.0), [1e-300, 1e300]])
+    df = spark.createDataFrame([(2010, "m", float(v)) for v in values], "year int, name string, value double")
+    got = quality.exact_log_quartiles(df).first()
+    logs = np.log(values[values > 0])
+    assert [got.lq1, got.lmedian, got.lq3] == pytest.approx(list(np.quantile(logs, [0.25, 0.5, 0.75])), rel=1e-12)

@@ -47,22 +47,47 @@ def test_parquet_schema_catalog_lists_footer_columns(spark, scratch):
     assert rows == [("2014", 1, "A"), ("2014", 2, "B"), ("2015", 1, "A"), ("2015", 2, "C")]
 
 
-def test_json_array_and_lines_files(spark, scratch):
+# Made-up feed downloads for the test, with what reading them should report.
+FEED_FILES = [
+    ('[{"INCIDENT_NUMBER": "A-1", "FATALITIES": 2.7},\n {"INCIDENT_NAME": null}]\n', "ok", 2),
+    (" [] ", "empty", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}, {"INCIDENT_NUM', "failed", 0),
+    ("<html>Service unavailable</html>", "failed", 0),
+    ('{"INCIDENT_NUMBER": "A-1"}', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}] [{}]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}], [{}]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}, null]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}, 5]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}, "{}"]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}, [{}]]', "failed", 0),
+    ("", "failed", 0),
+]
+
+
+def test_feed_files_are_read_whole_or_reported(spark, scratch):
+    from blazeline.sources import feed
+
+    for i, (text, _, _) in enumerate(FEED_FILES):
+        with open(os.path.join(scratch, f"snapshot_{i:02d}.json"), "w") as f:
+            f.write(text)
+    parsed = feed.parse_feed_files(feed.read_feed_files(spark, scratch))
+    got = {r.snapshot_id: (r.status, r.records) for r in feed.check_feed_files(parsed).collect()}
+    # A file without a byte has no text row to read, so it is the table form that reports it.
+    wanted = {i: (status, n) for i, (text, status, n) in enumerate(FEED_FILES) if text}
+    assert {i: got[i] for i in wanted} == wanted
+    empty = spark.createDataFrame([("p", 1, "")], "path string, snapshot_id long, content string")
+    assert feed.check_feed_files(feed.parse_feed_files(empty)).first().status == "failed"
+    flat = feed.flatten_feed_files(parsed).orderBy("record_pos").collect()
+    assert [(r.incident_number, r.fatalities) for r in flat] == [("A-1", "2.7"), (None, None)]
+
+
+def test_json_lines_files(spark, scratch):
     import json
 
-    from blazeline.sources.feed import (flatten_feed_records, read_json_array_files,
-                                        read_json_lines_files)
+    from blazeline.sources.feed import read_json_lines_files
 
     # Made-up feed records for the test.
     recs = [{"INCIDENT_NUMBER": "A-1", "FATALITIES": 2.7}, {"INCIDENT_NAME": None}]
-    with open(os.path.join(scratch, "snap.json"), "w") as f:
-        json.dump(recs, f, indent=2)
-    arr = read_json_array_files(spark, os.path.join(scratch, "snap.json"))
-    got = [(r.record_pos, json.loads(r.record)) for r in arr.orderBy("record_pos").collect()]
-    assert got == [(0, recs[0]), (1, {"INCIDENT_NAME": None})]
-    flat = flatten_feed_records(arr.withColumn("snapshot_id", arr.record_pos * 0)
-                                .withColumn("landed_at", arr.record_pos * 0)).collect()
-    assert [(r.incident_number, r.fatalities) for r in flat] == [("A-1", "2.7"), (None, None)]
     with open(os.path.join(scratch, "snap.jsonl"), "w") as f:
         f.write("\n".join(json.dumps(r) for r in recs) + "\n\n")
     lines = read_json_lines_files(spark, os.path.join(scratch, "snap.jsonl")).collect()
