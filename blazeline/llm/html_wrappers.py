@@ -4,9 +4,9 @@ The pages of a host come from few templates. A page is read as a stream of text
 each named by the elements around it. Streams of one host are aligned one after another
 into a wrapper, a regular expression without alternatives: blocks found in all pages
 stay, runs that repeat become repeated groups, and what only some pages have becomes
-optional. Each named place in the wrapper is a text slot. What a slot holds over all
-pages of the host (article text, or mostly links) and where it stands decide whether it
-belongs to the main text; pages are then read through their host's wrapper.
+optional. Each named place in the wrapper is a text slot. Text that a slot repeats over
+the pages of a host belongs to the template. Of what varies, the names of the elements
+around a slot and its share of link text decide whether it belongs to the main text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
+from heapq import nlargest
 from html import unescape
 
 import pandas as pd
@@ -39,6 +41,9 @@ MARGIN = re.compile(
     r"|replies|promo\w*|footer|header|related|share|social|newsletter|subscribe|popup|modal|breadcrumbs?)(?![a-z])")
 PAGE_HEADER = re.compile(r"(^|/)header\b")
 
+# Text is part of the template if so many different pages, and this share of those with its slot, have it.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 8, 0.5
+
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:
     """(path, text, characters in links) of every block with text, in page order."""
@@ -134,11 +139,19 @@ def as_text(wrapper: Wrapper) -> str:
     return " ".join(f"({' '.join(group)}){mark}" for group, mark in wrapper)
 
 
+def body_hash(blocks: list[tuple[str, str, int]]) -> int:
+    """Names a page by its three longest texts, so copies of an article count as one page."""
+    longest = "\n".join(nlargest(3, (text for _, text, _ in blocks), key=len))
+    return int.from_bytes(blake2b(longest.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("links", pa.int32())]))
     for batch in batches:
-        pages = [[{"path": p, "text": t, "links": n} for p, t, n in read_blocks(h.as_py() or "")] for h in batch["html"]]
-        yield batch.drop_columns("html").append_column("blocks", pa.array(pages, kind))
+        read = [read_blocks(h.as_py() or "") for h in batch["html"]]
+        pages = [[{"path": p, "text": t, "links": n} for p, t, n in blocks] for blocks in read]
+        yield (batch.drop_columns("html").append_column("body", pa.array(map(body_hash, read), pa.int64()))
+               .append_column("blocks", pa.array(pages, kind)))
 
 
 def _infer(streams: pd.DataFrame) -> pd.DataFrame:
@@ -176,6 +189,20 @@ def infer_wrappers(parsed: DataFrame) -> DataFrame:
         "host", "wrapper", F.when(F.size("main") > 0, F.col("main")).otherwise(F.col("any")).alias("content"))
 
 
+def template_texts(parsed: DataFrame) -> DataFrame:
+    """``(host, template)`` from ``parsed(host, body, blocks)``: hashes of slot and text that repeat."""
+    seen = (parsed.select("host", "body", F.explode("blocks").alias("b"))
+            .select("host", "body", F.col("b.path").alias("slot"), _place(F.col("b")).alias("place")).distinct())
+    pages = seen.select("host", "slot", "body").distinct().groupBy("host", "slot").agg(F.count("*").alias("pages"))
+    texts = seen.groupBy("host", "slot", "place").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    return (texts.join(pages, ["host", "slot"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_set("place").alias("template")))
+
+
+def _place(block: Column) -> Column:
+    return F.xxhash64(block["path"], block["text"])
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of ``pages(page_id, url, html)``.
 
@@ -184,12 +211,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     parsed = materialize(pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
-        _parse_batches, "page_id long, url string, host string, blocks array<struct<path:string,text:string,links:int>>"),
+        _parse_batches, "page_id long, url string, host string, body long, blocks array<struct<path:string,text:string,links:int>>"),
         "page-blocks")
-    wrappers = materialize(infer_wrappers(parsed), "host-wrappers")
-    content = F.filter("blocks", lambda b: F.array_contains("content", b["path"]))
+    wrappers = materialize(infer_wrappers(parsed).join(template_texts(parsed), "host", "left")
+                           .withColumn("template", F.coalesce("template", F.array().cast("array<long>"))), "host-wrappers")
+    content = F.filter("blocks", lambda b: F.array_contains("content", b["path"])
+                       & ~F.array_contains("template", _place(b)))
     text = F.coalesce(F.array_join(F.transform(content, lambda b: b["text"]), "\n"), F.lit(""))
-    return parsed.join(broadcast_if_small(wrappers, F.sum(F.size("content"))), "host", "left").select(
+    return parsed.join(broadcast_if_small(wrappers, F.sum(F.size("content") + F.size("template"))), "host", "left").select(
         "page_id", "url", text.alias("text"))
 
 

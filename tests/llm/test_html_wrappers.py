@@ -26,3 +26,18 @@ def test_alignment_makes_groups_optional_and_repeated():
     wrapper = hw.align(hw.fold("htppp"), hw.fold("htpq"))
     assert hw.as_text(wrapper) in ("(h) (t) (p)+ (q)?", "(h) (t) (p)* (p)? (q)?", "(h) (t) (p)+ (q)?")
     assert hw.as_text(hw.fold("habababz")) == "(h) (a b)+ (z)"
+
+
+def texts(spark, htmls, host="c.example.com"):
+    rows = [(i, f"https://{host}/{i}", html) for i, html in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in hw.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_text_repeated_over_a_host_is_template(spark):
+    # Invented pages with a notice in plain elements of the article, and copies of one article.
+    notice = "<div>We moved to a new office, come and see us.</div><p>All rights reserved.</p>"
+    pages = [f"<article><h1>Title {i}</h1><p>Story {i}.</p>{notice}<p>End of {i}.</p></article>" for i in range(12)]
+    assert texts(spark, pages) == [f"Title {i}\nStory {i}.\nEnd of {i}." for i in range(12)]
+    copies = ["<article><h1>One</h1><p>The same story.</p><p>Its end.</p></article>"] * 12
+    assert texts(spark, copies) == ["One\nThe same story.\nIts end."] * 12
