@@ -170,7 +170,10 @@ def _shortened(paths: Column) -> Column:
 
 
 def infer_wrappers(parsed: DataFrame) -> DataFrame:
-    """``(host, wrapper, content)`` from ``parsed(host, blocks)``: the slots of the main text."""
+    """``(host, wrapper, marked, content)`` from ``parsed(host, blocks)``.
+
+    ``content`` has the slots of the main text, ``marked`` those of them in an article or main element.
+    """
     streams = (parsed.where("size(blocks) > 0")
                .groupBy("host", F.array_join(_shortened(F.col("blocks.path")), "\n").alias("stream"))
                .agg(F.count("*").alias("pages")))
@@ -184,9 +187,8 @@ def infer_wrappers(parsed: DataFrame) -> DataFrame:
     margin = slot.rlike(MARGIN.pattern) | (slot.rlike(PAGE_HEADER.pattern) & ~inside) | (2 * F.col("links") > F.col("chars"))
     judged = slots.select("host", "wrapper", slot, inside.alias("inside"), (~margin).alias("text"))
     return judged.groupBy("host", "wrapper").agg(
-        F.collect_set(F.when(F.col("text") & F.col("inside"), F.col("slot"))).alias("main"),
-        F.collect_set(F.when(F.col("text"), F.col("slot"))).alias("any")).select(
-        "host", "wrapper", F.when(F.size("main") > 0, F.col("main")).otherwise(F.col("any")).alias("content"))
+        F.collect_set(F.when(F.col("text") & F.col("inside"), F.col("slot"))).alias("marked"),
+        F.collect_set(F.when(F.col("text"), F.col("slot"))).alias("content"))
 
 
 def template_texts(parsed: DataFrame) -> DataFrame:
@@ -215,11 +217,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
         "page-blocks")
     wrappers = materialize(infer_wrappers(parsed).join(template_texts(parsed), "host", "left")
                            .withColumn("template", F.coalesce("template", F.array().cast("array<long>"))), "host-wrappers")
-    content = F.filter("blocks", lambda b: F.array_contains("content", b["path"])
+    # Pages of a host may differ in template, so each page tells whether it marks its article.
+    marks = F.exists("blocks", lambda b: F.array_contains("marked", b["path"]))
+    slots = F.when(marks, F.col("marked")).otherwise(F.col("content"))
+    content = F.filter("blocks", lambda b: F.array_contains("_slots", b["path"])
                        & ~F.array_contains("template", _place(b)))
     text = F.coalesce(F.array_join(F.transform(content, lambda b: b["text"]), "\n"), F.lit(""))
-    return parsed.join(broadcast_if_small(wrappers, F.sum(F.size("content") + F.size("template"))), "host", "left").select(
-        "page_id", "url", text.alias("text"))
+    return (parsed.join(broadcast_if_small(wrappers, F.sum(F.size("content") + F.size("template"))), "host", "left")
+            .withColumn("_slots", slots).select("page_id", "url", text.alias("text")))
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:

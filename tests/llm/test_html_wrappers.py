@@ -41,3 +41,8 @@ def test_text_repeated_over_a_host_is_template(spark):
     assert texts(spark, pages) == [f"Title {i}\nStory {i}.\nEnd of {i}." for i in range(12)]
     copies = ["<article><h1>One</h1><p>The same story.</p><p>Its end.</p></article>"] * 12
     assert texts(spark, copies) == ["One\nThe same story.\nIts end."] * 12
+
+
+def test_each_page_tells_whether_it_marks_its_article(spark):
+    pages = ["<article><p>Marked.</p></article><div>Beside it.</div>", '<div class="content"><p>Unmarked.</p></div>']
+    assert texts(spark, pages) == ["Marked.", "Unmarked."]
