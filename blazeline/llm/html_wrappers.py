@@ -17,6 +17,7 @@ from difflib import SequenceMatcher
 from hashlib import blake2b
 from heapq import nlargest
 from html import unescape
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -139,6 +140,27 @@ def as_text(wrapper: Wrapper) -> str:
     return " ".join(f"({' '.join(group)}){mark}" for group, mark in wrapper)
 
 
+def unname_containers(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """``blocks`` without the classes of elements that hold the article or the whole page.
+
+    Classes such as has-sidebar tell what else is in there, not what the text is. These
+    elements are the body, all around the outermost article or main, and all that the
+    texts of the page have in common.
+    """
+    paths = [path.split("/") for path, _, _ in blocks]
+    shown = [path[:-1] for path in paths if not any(label.split(".")[0] == "head" for label in path)]
+    common = len(commonprefix(shown)) if len(shown) > 1 else 0
+    out = []
+    for path, (_, text, links) in zip(paths, blocks):
+        names = [label.split(".")[0] for label in path]
+        around = next((i for i, name in enumerate(names) if name in ("article", "main")), 0)
+        if common and path[:common] == shown[0][:common]:
+            around = max(around, common)
+        out.append(("/".join(name if i < around or name == "body" else label
+                             for i, (name, label) in enumerate(zip(names, path))), text, links))
+    return out
+
+
 def body_hash(blocks: list[tuple[str, str, int]]) -> int:
     """Names a page by its three longest texts, so copies of an article count as one page."""
     longest = "\n".join(nlargest(3, (text for _, text, _ in blocks), key=len))
@@ -148,7 +170,7 @@ def body_hash(blocks: list[tuple[str, str, int]]) -> int:
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("links", pa.int32())]))
     for batch in batches:
-        read = [read_blocks(h.as_py() or "") for h in batch["html"]]
+        read = [unname_containers(read_blocks(h.as_py() or "")) for h in batch["html"]]
         pages = [[{"path": p, "text": t, "links": n} for p, t, n in blocks] for blocks in read]
         yield (batch.drop_columns("html").append_column("body", pa.array(map(body_hash, read), pa.int64()))
                .append_column("blocks", pa.array(pages, kind)))

@@ -46,3 +46,10 @@ def test_text_repeated_over_a_host_is_template(spark):
 def test_each_page_tells_whether_it_marks_its_article(spark):
     pages = ["<article><p>Marked.</p></article><div>Beside it.</div>", '<div class="content"><p>Unmarked.</p></div>']
     assert texts(spark, pages) == ["Marked.", "Unmarked."]
+
+
+def test_classes_of_elements_around_the_article_do_not_hide_it(spark):
+    page = '<html><head><title>T</title></head><body class="single has-sidebar">{}<div class="sidebar">Side</div></body></html>'
+    pages = [page.format("<p>Plain text.</p>"), page.format('<div class="with-comments"><article><p>Article.</p></article></div>'),
+             '<body><div class="with-comments"><h1>Title</h1><p>Text.</p><div class="comments"><p>Nice!</p></div></div></body>']
+    assert texts(spark, pages) == ["Plain text.", "Article.", "Title\nText."]
