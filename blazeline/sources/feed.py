@@ -8,13 +8,25 @@ failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blazeline.schemas import FEED_FIELDS
 
-_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
+# The parser ignores text behind a closing bracket, so a marker is put after what is
+# read: it is found in its place only if the text before it is complete and ends there.
+_MARKER = "_end"
+_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in [*FEED_FIELDS, _MARKER]])
+
+
+def _only_element(text: str, marker: str, schema: T.DataType) -> Column:
+    """The JSON value that makes up all of ``text``, or null. ``marker`` is JSON of the same type."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), T.ArrayType(schema),
+                           {"allowSingleQuotes": "false"})
+    last = F.get(elements, F.lit(1))
+    end = (last if isinstance(schema, T.StructType) else F.get(last, F.lit(0))).getField(_MARKER)
+    return F.when((F.size(elements) == 2) & (end == "1"), F.get(elements, F.lit(0)))
 
 
 def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
@@ -37,12 +49,9 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
     """Add ``reports``, the array of a file's reports; null unless it is one array of objects."""
-    # As the only element of another array, the content must be one whole array.
-    outer = F.from_json(F.concat(F.lit("["), "content", F.lit("]")), T.ArrayType(T.ArrayType(_RECORD_SCHEMA)),
-                        {"allowSingleQuotes": "false"})
-    only = F.get("_outer", F.lit(0))
-    whole = (F.size("_outer") == 1) & only.isNotNull() & ~F.exists(only, lambda report: report.isNull())
-    return files.withColumn("_outer", outer).withColumn("reports", F.when(whole, only)).drop("_outer")
+    array = _only_element("content", f'[{{"{_MARKER}":"1"}}]', T.ArrayType(_RECORD_SCHEMA))
+    return files.withColumn("reports", array).withColumn(
+        "reports", F.when(~F.exists("reports", lambda report: report.isNull()), F.col("reports")))
 
 
 def check_feed_files(parsed: DataFrame) -> DataFrame:
@@ -77,13 +86,8 @@ def read_json_lines_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    # As the only element of an array, a record must be one whole JSON value: text around
-    # it, a second object or a missing brace makes the array unreadable or longer.
-    elements = F.from_json(F.concat(F.lit("["), "record", F.lit("]")), T.ArrayType(_RECORD_SCHEMA),
-                           {"allowSingleQuotes": "false"})
-    only = F.get(elements, F.lit(0))
-    is_object = F.coalesce((F.size(elements) == 1) & only.isNotNull(), F.lit(False))
-    return records.withColumn("_json", only).withColumn("_is_object", is_object)
+    record = _only_element("record", f'{{"{_MARKER}":"1"}}', _RECORD_SCHEMA)
+    return records.withColumn("_json", record).withColumn("_is_object", F.col("_json").isNotNull())
 
 
 def flatten_feed_records(records: DataFrame) -> DataFrame:

@@ -148,7 +148,8 @@ def test_last_snapshot_without_reports_retains_all(spark):
 def test_only_whole_json_objects_are_records(spark):
     # Made-up records, the good ones first.
     texts = ['{"STATE": "CO"}', '\n {"STATE": "CO"}\n', "{}", '{"STATE": "CO"} {"STATE": "CO"}', '{"STATE": "CO"}}',
-             "{'STATE': 'CO'}", "[]", "", "null", '{"STATE": "CO"', "1", '{"STATE": "CO"}, {"STATE": "UT"}']
+             "{'STATE': 'CO'}", "[]", "", "null", '{"STATE": "CO"', "1", '{"STATE": "CO"}, {"STATE": "UT"}',
+             '{"STATE": "CO"}]', '{"STATE": "CO"}] <html>', '{"STATE": "CO"},', '{"_end": "1"}, {"_end": "1"}', '[{"STATE": "CO"}]']
     rows = [(1, _snapshots()[0][0][1], i, t) for i, t in enumerate(texts)]
     records = spark.createDataFrame(rows, FEED)
     assert sorted(r.record_pos for r in flatten_feed_records(records).collect()) == [0, 1, 2]

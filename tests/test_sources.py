@@ -60,6 +60,10 @@ FEED_FILES = [
     ('[{"INCIDENT_NUMBER": "A-1"}, 5]', "failed", 0),
     ('[{"INCIDENT_NUMBER": "A-1"}, "{}"]', "failed", 0),
     ('[{"INCIDENT_NUMBER": "A-1"}, [{}]]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}]]', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}]] <html>', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}] <html>', "failed", 0),
+    ('[{"INCIDENT_NUMBER": "A-1"}],', "failed", 0),
     ("", "failed", 0),
 ]
 
