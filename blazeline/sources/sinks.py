@@ -10,8 +10,10 @@ written. Version names are zero-padded so text order is numeric order.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
@@ -64,6 +66,20 @@ def write_version(df: DataFrame, table_root: str, version: int | None = None) ->
     return path
 
 
+def write_versions(df: DataFrame, table_root: str, versions: Sequence[int]) -> None:
+    """Write several versions at once; ``df`` names the version of each row in column ``version``.
+
+    All of them are written by one job and then committed in increasing order, so an
+    interrupted write leaves a gapless beginning. Replaces versions of the same names.
+    """
+    name = F.lpad(F.col("version").cast("string"), 20, "0")
+    (df.withColumn(VERSION_PREFIX[:-1], name).drop("version").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_PREFIX[:-1]).parquet(table_root))
+    for version in sorted(versions):  # one without rows has no folder yet; the marker makes it
+        fs, marker = _fs(df.sparkSession, f"{table_root}/{version_name(version)}/_SUCCESS")
+        fs.create(marker, True).close()
+
+
 def read_current(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
     """The table's newest committed version, or None if it has none yet."""
     path = current_version_path(spark, table_root)

@@ -10,6 +10,7 @@ import pytest
 
 from blazeline.plans import current
 from blazeline.sources.feed import flatten_feed_records
+from blazeline.sources import sinks
 from blazeline.streaming import refresh
 
 FEED = "snapshot_id long, landed_at timestamp_ntz, record_pos long, record string"
@@ -138,6 +139,33 @@ def test_late_split_and_repeated_snapshots_and_replayed_batches(spark, scratch):
     assert once == sorted(tuple(r) for r in current.current_table(records).collect())
 
 
+def test_snapshot_rejected_by_a_later_file_is_taken_out(spark, scratch):
+    s1, s2, s3 = _snapshots()
+    time = s1[0][1]
+    bad = [(3, time, 7, _rec("D-4", "Delta", "5/16/2026 1:00:00 PM", unit="Hectares"))]
+    fixed = [(3, time, 8, _rec("D-4", "Delta", "5/17/2026 1:00:00 PM"))]
+    table, seen = os.path.join(scratch, "table"), []
+    for batch_id, rows in enumerate([[*s1, *s3], bad, s2, fixed]):
+        seen += rows
+        for _ in range(2):  # an interrupted batch runs again
+            refresh.apply_batch(spark, spark.createDataFrame(rows, FEED), batch_id, table)
+            records = spark.createDataFrame(seen, FEED)
+            assert (sorted(tuple(r) for r in refresh.current_table(spark, table).collect())
+                    == sorted(tuple(r) for r in current.current_table(records).collect()))
+    assert {r.snapshot_id: r.status for r in refresh.read_audit(spark, table).collect()} == {
+        1: "applied", 2: "rejected", 3: "applied"}
+
+
+def test_every_applied_snapshot_leaves_a_version(spark, scratch):
+    s1, s2, s3 = _snapshots()
+    table = os.path.join(scratch, "table")
+    refresh.apply_batch(spark, spark.createDataFrame([*s1, *s2, *s3], FEED), 0, table)
+    first, last = sinks.committed_versions(spark, table)
+    after_first = spark.read.parquet(f"{table}/{sinks.version_name(first)}").drop("snapshot_id")
+    one = spark.createDataFrame(s1, FEED)
+    assert sorted(map(tuple, after_first.collect())) == sorted(map(tuple, current.current_table(one).collect()))
+
+
 def test_last_snapshot_without_reports_retains_all(spark):
     s1, _, s3 = _snapshots()
     page = [(9, s1[0][1], 1, "<html>busy</html>")]  # made up: an error page in place of records
