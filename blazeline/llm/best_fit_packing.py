@@ -19,7 +19,6 @@ import base64
 import functools
 import itertools
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -33,6 +32,7 @@ from blazeline.llm.common import materialize, read_table
 
 CAPACITY = 1024
 END_TOKEN = 2
+ID_BYTES = 4
 BLOCK_TOKENS = 1 << 22      # tokens that are packed together
 SEARCH_STEPS = 20_000       # pieces tried by one search; the best packing found so far then stands
 BRANCH_STEPS = 200          # pieces tried for one sequence
@@ -42,9 +42,9 @@ EMPTY_SHARE = 1 / 128       # sequences that waste more are packed again with th
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.list_(pa.int32()))])
+                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 PIECES_SQL = ("doc_id long, piece int, start long, length long, sequence_id long, `offset` long, "
-              "ids array<int>")
+              "ids binary")
 
 
 @functools.cache
@@ -200,9 +200,10 @@ class Block:
         self.capacity, self.tokens = capacity, 0
         self.pieces: dict[int, list[tuple]] = defaultdict(list)
 
-    def add(self, piece: tuple, ids: np.ndarray) -> None:
-        self.pieces[len(ids)].append((*piece, ids))
-        self.tokens += len(ids)
+    def add(self, doc_id: int, piece: int, start: int, ids: bytes) -> None:
+        length = len(ids) // ID_BYTES
+        self.pieces[length].append((doc_id, piece, start, length, ids))
+        self.tokens += length
 
     def sequences(self) -> Iterator[list[tuple]]:
         """The pieces of one sequence after the other."""
@@ -214,23 +215,20 @@ class Block:
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    *heads, ids = list(zip(*rows)) or [[] for _ in PIECES]
-    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-    flat = np.concatenate([np.empty(0, np.int32), *ids])
-    return pa.RecordBatch.from_arrays([*[pa.array(c, f.type) for c, f in zip(heads, PIECES)],
-                                       pa.ListArray.from_arrays(ends, flat)], schema=PIECES)
+    columns = list(zip(*rows)) or [[] for _ in PIECES]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
 
 def _placed(block: Block, numbers: Iterator[int], most_empty: float) -> Iterator[pa.RecordBatch]:
     """All pieces of a block; those of sequences with more room than ``most_empty`` get no sequence."""
     rows, held = [], 0
     for pieces in block.sequences():
-        room = block.capacity - sum(len(ids) for *_, ids in pieces)
+        room = block.capacity - sum(length for *_, length, _ in pieces)
         number, offset = (next(numbers), 0) if room <= most_empty else (None, None)
-        for *head, ids in pieces:
-            rows.append((*head, len(ids), number, offset, ids))
-            offset = None if number is None else offset + len(ids)
-            held += len(ids)
+        for *head, length, ids in pieces:
+            rows.append((*head, length, number, offset, ids))
+            offset = None if number is None else offset + length
+            held += length
         if held >= BLOCK_TOKENS // 16:
             yield _batch(rows)
             rows, held = [], 0
@@ -240,7 +238,7 @@ def _placed(block: Block, numbers: Iterator[int], most_empty: float) -> Iterator
 def pack_whole_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of every document of ``docs`` (``doc_id``, ``text``), with its token ids.
 
-    A document with its end token is one piece if it fits a sequence. Longer ones are cut into
+    ``ids`` holds them as little-endian 32-bit numbers. A document with its end token is one piece if it fits a sequence. Longer ones are cut into
     full pieces, of which only the first may be shorter. ``start`` is the piece's place in its
     document, ``offset`` its place in sequence ``sequence_id``, gapless from 0. A null text
     is an empty one, which still has its end token. Equal rows are packed as often as they occur;
@@ -252,12 +250,12 @@ def pack_whole_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPAC
         block = Block(capacity)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype(np.int32)
-                ids = np.append(ids, np.int32(END_TOKEN))
+                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = np.append(ids, END_TOKEN).astype("<u4")
                 cuts = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(cuts):
                     start = max(0, end - capacity)
-                    block.add((doc_id, piece, start), ids[start:end])
+                    block.add(doc_id, piece, start, ids[start:end].tobytes())
                 if block.tokens >= BLOCK_TOKENS:
                     yield from _placed(block, numbers, capacity * EMPTY_SHARE)
         yield from _placed(block, numbers, capacity * EMPTY_SHARE)
@@ -266,8 +264,8 @@ def pack_whole_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPAC
         numbers = itertools.count((TaskContext.get().partitionId() << 40) + (1 << 39))
         block = Block(capacity)
         for batch in batches:
-            for doc_id, piece, start, ids in zip(*[batch[c].to_pylist() for c in ("doc_id", "piece", "start")], batch["ids"]):
-                block.add((doc_id, piece, start), ids.values.to_numpy())
+            for row in zip(*[batch[c].to_pylist() for c in ("doc_id", "piece", "start", "ids")]):
+                block.add(*row)
             if block.tokens >= BLOCK_TOKENS:
                 yield from _placed(block, numbers, capacity)
         yield from _placed(block, numbers, capacity)
@@ -281,21 +279,11 @@ def pack_whole_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPAC
     return pieces.where("sequence_id is not null").unionByName(dealt.mapInArrow(second, PIECES_SQL))
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the ids of each piece by their CRC-32 as little-endian 32-bit numbers."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = [zlib.crc32(ids.values.to_numpy()) for ids in batch["ids"]]
-            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(crc, pa.int64()))
-
-    return pieces.mapInArrow(check, PIECES_SQL.replace("ids array<int>", "ids_crc32 long"))
-
-
 def pack_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 1024 tokens as can be found, one row per piece.
 
     ``tokenizer_dir`` holds the vocabulary file and defaults to ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return with_checksums(pack_whole_documents(read_table(spark, root, "documents"), path)).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_whole_documents(read_table(spark, root, "documents"), path).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -1,7 +1,6 @@
 import itertools
 import os
 import random
-import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -55,14 +54,14 @@ def test_every_token_lies_in_one_place(spark):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     pieces, total = {}, 0
     for p in found:
-        assert p.length == len(p.ids)
+        assert 4 * p.length == len(p.ids)
         total += p.length
         pieces.setdefault((p.doc_id, p.piece), p)
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         own = [pieces[doc_id, k] for k in range(-(-len(ids) // bf.CAPACITY))]
         assert [p.start for p in own] == list(itertools.accumulate([0, *[p.length for p in own[:-1]]]))
-        assert [i for p in own for i in p.ids] == ids and all(p.length == bf.CAPACITY for p in own[1:])
+        assert np.frombuffer(b''.join(p.ids for p in own), '<u4').tolist() == ids and all(p.length == bf.CAPACITY for p in own[1:])
     rooms = {}
     for p in sorted(found, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == rooms.get(p.sequence_id, 0)
@@ -71,9 +70,9 @@ def test_every_token_lies_in_one_place(spark):
     assert len(found) == len(pieces) + sum(p.doc_id == 0 for p in pieces.values())
 
 
-def test_checksums_and_empty_table(spark):
+def test_empty_texts_and_tables(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
-    row = bf.with_checksums(bf.pack_whole_documents(docs, path)).first()
-    assert row.ids_crc32 == zlib.crc32(np.array([2], "<u4").tobytes()) and row.length == 1
+    [row] = bf.pack_whole_documents(docs, path).collect()
+    assert row.ids == b"\x02\0\0\0" and row.length == 1
     assert bf.pack_whole_documents(docs.limit(0), path).count() == 0
