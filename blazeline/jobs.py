@@ -28,7 +28,7 @@ from blazeline.sources import feed
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
 from blazeline.sources.sinks import write_version
-from blazeline.sources.tables import scan_table
+from blazeline.sources.tables import declared_columns, scan_table, yearly_folders
 
 AS_OF = era_c.DEFAULT_AS_OF
 
@@ -204,6 +204,17 @@ def build_historical_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_version(table, f"{work_dir}/table"))
 
 
+def build_historical_from_folders(spark: SparkSession, folders: str, fips: DataFrame) -> DataFrame:
+    """The written historical table, built from yearly Parquet folders under ``folders``."""
+    table = extracts.build_historical_from_folders(spark, folders, fips)
+    return spark.read.parquet(write_version(table, new_work_dir(spark, "historical")))
+
+
+def archive_schema_drift(spark: SparkSession, folders: str) -> DataFrame:
+    """Columns and types that the yearly Parquet folders declare, with changes from year to year."""
+    return extracts.schema_drift(declared_columns(spark, yearly_folders(spark, folders)))
+
+
 def fire_growth_history(spark: SparkSession, root: str) -> DataFrame:
     """How each historical fire's burned area grew from report to report."""
     return histories.growth(_t(spark, root, "imsr_informations"), _t(spark, root, "imsr_incidents"),

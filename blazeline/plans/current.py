@@ -174,6 +174,62 @@ def current_table(records: DataFrame) -> DataFrame:
     return current_state(records).drop("snapshot_id")
 
 
+def table_history(records: DataFrame) -> DataFrame:
+    """Every version of each incident row, with the applied snapshots between which it held.
+
+    A version begins where a snapshot adds the incident or changes one of its values, and ends
+    where the next one begins (null: it still holds). Snapshots that repeat a row unchanged,
+    lack it or were rejected begin and end nothing.
+    """
+    rows, _ = applied_latest_rows(records)
+    of_id = Window.partitionBy("ics_id").orderBy("snapshot_id")
+    values = F.struct(*[c for c in BASE_INCIDENT_SCHEMA.names if c != "ics_id"])
+    known = rows.withColumn("_values", values)
+    changed = known.withColumn("_before", F.lag("_values").over(of_id)).where(~F.col("_values").eqNullSafe(F.col("_before")))
+    return changed.select(*BASE_INCIDENT_SCHEMA.names, F.col("snapshot_id").alias("valid_from"),
+                          F.lead("snapshot_id").over(of_id).alias("valid_to"))
+
+
+def table_as_of(history: DataFrame, snapshot_id: int) -> DataFrame:
+    """The current table as it stood after a snapshot, from :func:`table_history`."""
+    held = (F.col("valid_from") <= snapshot_id) & (F.col("valid_to").isNull() | (F.col("valid_to") > snapshot_id))
+    return history.where(held).drop("valid_from", "valid_to")
+
+
+# Measures whose typical values are watched from snapshot to snapshot.
+WATCHED = ["area", "cost", "struct_destroyed", "struct_threatened", "fatalities_tot", "injuries_tot"]
+
+# Keeps a quantile's rank within half a hundredth of the number of values.
+SKETCH_SIZE = 800
+
+
+def snapshot_sketches(records: DataFrame) -> DataFrame:
+    """Per applied snapshot and watched measure, a mergeable sketch of its values above zero (null: none)."""
+    rows, checks = applied_latest_rows(records)
+    sketches = rows.groupBy("snapshot_id").agg(*[
+        F.kll_sketch_agg_double(F.when(F.col(f"ics_wildfire_{m}") > 0, F.col(f"ics_wildfire_{m}")), F.lit(SKETCH_SIZE))
+        .alias(f"ics_wildfire_{m}") for m in WATCHED])
+    wide = checks.where("passed").select("snapshot_id").join(sketches, "snapshot_id", "left")
+    return wide.unpivot("snapshot_id", [f"ics_wildfire_{m}" for m in WATCHED], "name", "sketch")
+
+
+def drift_of_snapshots(sketches: DataFrame) -> DataFrame:
+    """Each snapshot's median beside that of all earlier ones, from stored sketches alone.
+
+    There is one small sketch for each snapshot and measure, however many reports these had.
+    """
+    before = Window.partitionBy("name").orderBy("snapshot_id").rowsBetween(Window.unboundedPreceding, -1)
+    merged = sketches.withColumn("_before", F.kll_merge_agg_double("sketch").over(before))
+
+    def described(sketch: str) -> tuple:
+        n = F.coalesce(F.kll_sketch_get_n_double(sketch), F.lit(0)).cast("bigint")
+        return n, F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)))
+
+    (n, median), (n_before, median_before) = described("sketch"), described("_before")
+    return merged.select("snapshot_id", "name", n.alias("n"), median.alias("median"),
+                         n_before.alias("n_before"), median_before.alias("median_before"))
+
+
 def snapshot_changes(records: DataFrame) -> DataFrame:
     """Per snapshot: status and how many ids it added, replaced or left untouched.
 

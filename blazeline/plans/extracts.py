@@ -1,4 +1,4 @@
-"""The historical table straight from yearly extract folders of CSV files.
+"""The historical table straight from yearly folders, of CSV files or converted to Parquet.
 
 Files of one table lack, add and reorder columns from year to year. Their records are
 matched to the table's columns by name, so every year fits the same schema.
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from blazeline import schemas
 from blazeline.plans import era_a, era_b, era_c, historical
 from blazeline.sources import exports as ex
+from blazeline.sources.tables import scan_yearly_folders, yearly_folders
 
 # Table, its files' name and its columns.
 EXTRACTS = {
@@ -63,9 +64,47 @@ def build_historical(spark: SparkSession, extracts: DataFrame, fips: DataFrame,
     parsed = ex.stage_exports(extracts, f"{work_dir}/_parsed")
     files = extract_files(parsed)
     t = {name: extract_table(parsed, files, file, schema) for name, (file, schema) in EXTRACTS.items()}
-    table = historical.build(
+    return harmonize_tables(t, fips, as_of), ex.file_status(parsed)
+
+
+def harmonize_tables(t: dict[str, DataFrame], fips: DataFrame, as_of: dt.date) -> DataFrame:
+    """The historical table from the tables of all three layouts."""
+    return historical.build(
         era_a.harmonize(t["imsr_informations"], t["imsr_structures"], t["imsr_incidents"]),
         era_b.harmonize(t["imsr_incidents"], t["imsr_incident_structures"]),
         era_c.harmonize(t["sit_reports"], t["sit_structures"], t["sit_casualties"], t["sit_codes"],
                         t["sit_incidents"], fips, as_of))
-    return table, ex.file_status(parsed)
+
+
+def build_historical_from_folders(spark: SparkSession, root: str, fips: DataFrame,
+                                  as_of: dt.date = era_c.DEFAULT_AS_OF) -> DataFrame:
+    """The historical table from yearly Parquet folders, named after the tables or their extracts."""
+    folders = yearly_folders(spark, root)
+    tables = {}
+    for name, (file, schema) in EXTRACTS.items():
+        own = [f for f in folders if f.table in (name, file.lower())
+               or (name == "imsr_incidents" and f.table == RENAMED.lower() and f.year == RENAMED_YEAR)]
+        tables[name] = scan_yearly_folders(spark, own, schema)
+    return harmonize_tables(tables, fips, as_of)
+
+
+def schema_drift(columns: DataFrame) -> DataFrame:
+    """What each year's folder of a table declares, and how that differs from the year before.
+
+    ``columns`` comes from :func:`blazeline.sources.tables.declared_columns`. The year before is the
+    closest earlier one that has a folder. A column that only it has is listed as dropped.
+    """
+    by_table = Window.partitionBy("table_name").orderBy("data_year")
+    years = columns.select("table_name", "data_year").distinct().select(
+        "table_name", "data_year", F.lag("data_year").over(by_table).alias("_before"),
+        F.lead("data_year").over(by_table).alias("_after"))
+    known = columns.join(years, ["table_name", "data_year"])
+    # Each declaration also speaks for the year after it.
+    earlier = known.where("_after is not null").select(
+        "table_name", F.col("_after").alias("data_year"), "column_name", F.col("data_type").alias("_was"))
+    change = (F.when(F.col("data_type").isNull(), "dropped")
+              .when(F.col("_before").isNull(), F.lit(None).cast("string"))
+              .when(F.col("_was").isNull(), "added")
+              .when(F.col("_was") != F.col("data_type"), "retyped").otherwise("same"))
+    return (known.join(earlier, ["table_name", "data_year", "column_name"], "full")
+            .select("table_name", "data_year", "column_name", "data_type", change.alias("change")))

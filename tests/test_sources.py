@@ -7,22 +7,51 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import types as T
+
+from blazeline import jobs
 from blazeline.sources import sinks
-from blazeline.sources.tables import scan_yearly_extracts
+from blazeline.sources.tables import scan_yearly_folders, yearly_folders
+
+
+WANTED = T.StructType([T.StructField("number", T.StringType()), T.StructField("area", T.DoubleType()),
+                       T.StructField("reports", T.LongType())])
+
+
+def _write_folders(root):
+    """Made-up yearly folders that add, drop, retype, reorder and rename columns."""
+    for year, columns in ((2012, {"NUMBER": ["b", "a"]}),
+                          (2013, {"area": [" 1.5", "n/a"], "number": ["c", None], "REPORTS": ["3", "4.5"]}),
+                          (2014, {"reports": [7], "src_row": [40], "ENTRY_NOTE": ["x"], "number": ["d"]}),
+                          (2015, {"area": [2.5], "number": ["e"]})):
+        os.makedirs(os.path.join(root, str(year)))
+        pq.write_table(pa.table(columns), os.path.join(root, str(year), "Fires.parquet"))
+    pq.write_table(pa.table({"x": [1]}), os.path.join(root, "2015", "OTHER.parquet"))
 
 
-def test_yearly_extracts_take_year_and_row_order_from_files(spark, scratch):
-    # Made-up extract folders: the 2013 folder uses the '_T' alias of the table.
-    for year, name, numbers in ((2012, "IMSR_IMSR_209_INCIDENTS", ["b", "a"]),
-                                (2013, "IMSR_IMSR_209_INCIDENTS_T", ["c"]),
-                                (2014, "IMSR_IMSR_209_INCIDENTS", ["d"])):
-        folder = os.path.join(scratch, str(year))
-        os.makedirs(folder)
-        pq.write_table(pa.table({"INCIDENT_NUMBER": numbers}), os.path.join(folder, f"{name}.parquet"))
-    df = scan_yearly_extracts(spark, scratch, ["IMSR_IMSR_209_INCIDENTS",
-                                               "IMSR_IMSR_209_INCIDENTS_T"], years=(2012, 2013))
-    rows = sorted((r.data_year, r.src_row, r.INCIDENT_NUMBER) for r in df.collect())
-    assert rows == [(2012, 0, "b"), (2012, 1, "a"), (2013, 0, "c")]
+def test_yearly_folders_are_read_by_their_own_declarations(spark, scratch):
+    _write_folders(scratch)
+    folders = yearly_folders(spark, scratch, tables=["fires"])
+    df = scan_yearly_folders(spark, folders, WANTED)
+    assert sorted((tuple(r) for r in df.collect()), key=str) == sorted([
+        ("b", None, None, 2012, 0), ("a", None, None, 2012, 1), ("c", 1.5, 3, 2013, 0), (None, None, None, 2013, 1),
+        ("d", None, 7, 2014, 40), ("e", 2.5, None, 2015, 0)], key=str)
+    assert [f.year for f in yearly_folders(spark, scratch, ["fires"], years=(2013, 2014))] == [2013, 2014]
+    assert scan_yearly_folders(spark, [], WANTED).count() == 0
+
+
+def test_schema_drift_names_what_changed(spark, scratch):
+    _write_folders(scratch)
+    drift = {(r.data_year, r.column_name): (r.data_type, r.change)
+             for r in jobs.archive_schema_drift(spark, scratch).where("table_name = 'fires'").collect()}
+    assert drift == {
+        (2012, "NUMBER"): ("string", None), (2013, "NUMBER"): (None, "dropped"), (2013, "area"): ("string", "added"),
+        (2013, "number"): ("string", "added"), (2013, "REPORTS"): ("string", "added"),
+        (2014, "area"): (None, "dropped"), (2014, "number"): ("string", "same"), (2014, "REPORTS"): (None, "dropped"),
+        (2014, "reports"): ("bigint", "added"), (2014, "src_row"): ("bigint", "added"),
+        (2014, "ENTRY_NOTE"): ("string", "added"), (2015, "area"): ("double", "added"),
+        (2015, "number"): ("string", "same"), (2015, "reports"): (None, "dropped"),
+        (2015, "src_row"): (None, "dropped"), (2015, "ENTRY_NOTE"): (None, "dropped")}
 
 
 def test_versions_become_current_only_when_committed(spark, scratch):
@@ -35,18 +64,6 @@ def test_versions_become_current_only_when_committed(spark, scratch):
     assert [r.x for r in sinks.read_current(spark, root).collect()] == [2]
 
 
-def test_parquet_schema_catalog_lists_footer_columns(spark, scratch):
-    from blazeline.sources.tables import parquet_schema_catalog
-
-    for year, cols in ((2014, {"A": [1], "B": ["x"]}), (2015, {"A": [1], "C": [2.0]})):
-        folder = os.path.join(scratch, str(year))
-        os.makedirs(folder)
-        pq.write_table(pa.table(cols), os.path.join(folder, "T.parquet"))
-    rows = sorted((r.file.split("/")[-2], r.position, r.column_name)
-                  for r in parquet_schema_catalog(spark, scratch).collect())
-    assert rows == [("2014", 1, "A"), ("2014", 2, "B"), ("2015", 1, "A"), ("2015", 2, "C")]
-
-
 # Made-up feed downloads for the test, with what reading them should report.
 FEED_FILES = [
     ('[{"INCIDENT_NUMBER": "A-1", "FATALITIES": 2.7},\n {"INCIDENT_NAME": null}]\n', "ok", 2),
