@@ -20,14 +20,14 @@ from blazeline.operators.casualties import (
     resolve_casualty_rows,
     yearly_casualty_codes as _yearly_casualty_codes,
 )
-from blazeline.plans import current, era_a, era_b, era_c, extracts, histories, historical, profiles, quality, series
+from blazeline.plans import current, era_a, era_b, era_c, extracts, histories, historical, identities, profiles, quality, series
 from blazeline.plans import exports as exports_plan
 from blazeline.schemas import BASE_INCIDENT_SCHEMA, INCIDENT_COLUMNS
 from blazeline.sources import exports as exports_source
 from blazeline.sources import feed
 from blazeline.sources.feed import flatten_feed_records as _flatten
 from blazeline.sources.feed import quarantine_feed_records as _quarantine
-from blazeline.sources.sinks import write_version
+from blazeline.sources.sinks import read_current, write_version
 from blazeline.sources.tables import declared_columns, scan_table, yearly_folders
 
 AS_OF = era_c.DEFAULT_AS_OF
@@ -307,6 +307,27 @@ def latest_report_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return current.latest_across_snapshots(_records(spark, root))
 
 
+def current_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """The written history of the current table; ``current.table_as_of`` reads it at a snapshot."""
+    history = current.table_history(_records(spark, root))
+    return spark.read.parquet(write_version(history, new_work_dir(spark, "current-history")))
+
+
+def feed_drift_by_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typical values of each feed snapshot beside those of all earlier ones.
+
+    ``store`` keeps a sketch of every snapshot, so a later run reads the records of new ones only.
+    """
+    store, records = store or new_work_dir(spark, "feed-sketches"), _records(spark, root)
+    landed = {r[0] for r in records.select("snapshot_id").distinct().collect()}
+    known = read_current(spark, store)
+    new = landed if known is None else landed.difference(r[0] for r in known.select("snapshot_id").distinct().collect())
+    if new or known is None:
+        sketches = current.snapshot_sketches(records.where(F.col("snapshot_id").isin(sorted(new))))
+        write_version(sketches if known is None else known.unionByName(sketches), store)
+    return current.drift_of_snapshots(read_current(spark, store))
+
+
 def feed_landing_delay(spark: SparkSession, root: str) -> DataFrame:
     """How old the reports of each feed snapshot were when it landed."""
     return current.landing_delay(_records(spark, root))
@@ -339,6 +360,17 @@ def all_incidents(spark: SparkSession, root: str) -> DataFrame:
     return series.all_incidents(historical_table(spark, root), current_table(spark, root))
 
 
+def fire_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Every incident id with the fire it names, after renamings and respelled numbers."""
+    return identities.fire_identities(*[_t(spark, root, name) for name in (
+        "imsr_informations", "imsr_incidents", "sit_reports", "sit_incidents", "feed_records")])
+
+
+def complex_member_fires(spark: SparkSession, root: str) -> DataFrame:
+    """Single fires near a fire complex, whose losses the series may count twice."""
+    return identities.complex_member_fires(all_incidents(spark, root))
+
+
 def renamed_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Fires that the full series lists under several ids, because their name changed."""
     return series.renamed_incidents(all_incidents(spark, root))
@@ -511,6 +543,11 @@ def convert_archive_exports(spark: SparkSession, root: str, out_root: str | None
     return status
 
 
+def refresh_archive_exports(spark: SparkSession, files: DataFrame, out_root: str) -> DataFrame:
+    """Update converted exports under ``out_root`` with a new delivery of files; one row per file."""
+    return exports_plan.refresh(spark, files, out_root)
+
+
 def export_reports_typed(spark: SparkSession, root: str) -> DataFrame:
     """Exported 2024+ report files in the typed report schema."""
     parsed = exports_plan.stage_parsed(spark, _export_files(spark, root),

@@ -204,13 +204,16 @@ SKETCH_SIZE = 800
 
 
 def snapshot_sketches(records: DataFrame) -> DataFrame:
-    """Per applied snapshot and watched measure, a mergeable sketch of its values above zero (null: none)."""
+    """Per snapshot and watched measure, a mergeable sketch of its values above zero (null: none).
+
+    ``passed`` tells whether the snapshot was applied; a rejected one has no values.
+    """
     rows, checks = applied_latest_rows(records)
     sketches = rows.groupBy("snapshot_id").agg(*[
         F.kll_sketch_agg_double(F.when(F.col(f"ics_wildfire_{m}") > 0, F.col(f"ics_wildfire_{m}")), F.lit(SKETCH_SIZE))
         .alias(f"ics_wildfire_{m}") for m in WATCHED])
-    wide = checks.where("passed").select("snapshot_id").join(sketches, "snapshot_id", "left")
-    return wide.unpivot("snapshot_id", [f"ics_wildfire_{m}" for m in WATCHED], "name", "sketch")
+    wide = checks.select("snapshot_id", "passed").join(sketches, "snapshot_id", "left")
+    return wide.unpivot(["snapshot_id", "passed"], [f"ics_wildfire_{m}" for m in WATCHED], "name", "sketch")
 
 
 def drift_of_snapshots(sketches: DataFrame) -> DataFrame:
@@ -219,7 +222,7 @@ def drift_of_snapshots(sketches: DataFrame) -> DataFrame:
     There is one small sketch for each snapshot and measure, however many reports these had.
     """
     before = Window.partitionBy("name").orderBy("snapshot_id").rowsBetween(Window.unboundedPreceding, -1)
-    merged = sketches.withColumn("_before", F.kll_merge_agg_double("sketch").over(before))
+    merged = sketches.where("passed").withColumn("_before", F.kll_merge_agg_double("sketch").over(before))
 
     def described(sketch: str) -> tuple:
         n = F.coalesce(F.kll_sketch_get_n_double(sketch), F.lit(0)).cast("bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blazeline.config import new_work_dir
 from blazeline.plans import era_c
 from blazeline.schemas import (
     SIT_CASUALTY_SCHEMA,
@@ -17,7 +18,7 @@ from blazeline.schemas import (
     SIT_STRUCTURE_SCHEMA,
 )
 from blazeline.sources import exports as ex
-from blazeline.sources.sinks import path_exists
+from blazeline.sources.sinks import path_exists, read_current, write_version
 from blazeline.sources.tables import with_sequence
 
 # Export table names of the 2013+ layout, the archive table each one extends, and
@@ -53,6 +54,57 @@ def convert(spark: SparkSession, files: DataFrame, out_root: str) -> tuple[DataF
     return ex.file_status(parsed), tables_root
 
 
+# What is known of every export file: the digest of its text and what became of it.
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("data_year", T.IntegerType()),
+    T.StructField("table_name", T.StringType()), T.StructField("digest", T.StringType()),
+    T.StructField("rows", T.LongType())])
+
+
+def yearly_table_root(out_root: str, table: str, year: int | None) -> str:
+    return f"{out_root.rstrip('/')}/tables/{table}/{year}"
+
+
+def refresh(spark: SparkSession, files: DataFrame, out_root: str) -> DataFrame:
+    """Bring converted tables up to date with a delivery of export files; one row per file.
+
+    A manifest keeps the digest of every file's text. Files that are new or changed are
+    converted, and replace the rows of their path; the others are neither parsed nor written.
+    Each table and year is versioned on its own, so only those with changed files are written
+    again. The manifest is written last: an interrupted refresh is simply repeated.
+    """
+    manifest_root, work_dir = f"{out_root.rstrip('/')}/manifest", new_work_dir(spark, "delivery")
+    known = read_current(spark, manifest_root, MANIFEST_SCHEMA)
+    if known is None:
+        known = spark.createDataFrame([], MANIFEST_SCHEMA)
+    delivered = (ex.archive_manifest(files).select("path", "data_year", "table_name")
+                 .join(files.select("path", F.sha2(F.coalesce("content", F.lit("")), 256).alias("digest")), "path"))
+    before = known.select("path", F.col("digest").alias("_digest"), F.col("rows").alias("rows_before"))
+    change = (F.when(F.col("_digest").isNull(), "added")
+              .when(F.col("_digest") != F.col("digest"), "replaced").otherwise("unchanged"))
+    delivered.join(before, "path", "left").withColumn("change", change).write.parquet(f"{work_dir}/changes")
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    changed = changes.where("change <> 'unchanged'")
+
+    parsed = stage_parsed(spark, files.join(changed, "path", "left_semi"), work_dir)
+    columns = ex.table_columns(parsed)
+    for table, year in changed.select("table_name", "data_year").distinct().collect():
+        root = yearly_table_root(out_root, table, year)
+        rows = ex.records_as_text(parsed, table, columns.get(table, [])).where(F.col("data_year").eqNullSafe(F.lit(year)))
+        old = read_current(spark, root)
+        if old is not None:
+            rows = old.join(changed, "path", "left_anti").unionByName(rows, allowMissingColumns=True)
+        write_version(rows, root)
+
+    converted = ex.file_status(parsed).select("path", F.col("rows").alias("_rows"))
+    result = changes.join(converted, "path", "left").withColumn(
+        "rows_after", F.coalesce("_rows", "rows_before", F.lit(0).cast("bigint")))
+    now = result.select("path", "data_year", "table_name", "digest", F.col("rows_after").alias("rows"))
+    write_version(known.join(now, "path", "left_anti").unionByName(now), manifest_root)
+    return result.select("path", "data_year", "table_name", "change",
+                         F.coalesce("rows_before", F.lit(0).cast("bigint")).alias("rows_before"), "rows_after")
+
+
 def reports_typed(parsed: DataFrame) -> DataFrame:
     """Exported report files in the typed report schema, with year, path and record number."""
     cols = ex.table_columns(parsed).get(REPORTS_EXPORT, [])

@@ -7,7 +7,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from blazeline import jobs
 from blazeline.plans import current
 from blazeline.sources.feed import flatten_feed_records
 from blazeline.sources import sinks
@@ -166,6 +168,43 @@ def test_every_applied_snapshot_leaves_a_version(spark, scratch):
     assert sorted(map(tuple, after_first.collect())) == sorted(map(tuple, current.current_table(one).collect()))
 
 
+def test_history_reads_as_the_table_once_stood(spark, sf0001):
+    records = spark.read.parquet(os.path.join(sf0001, "feed_records.parquet"))
+    history = jobs.current_table_history(spark, sf0001)
+    rows = history.collect()
+    assert len({(r.ics_id, r.valid_from) for r in rows}) == len(rows)
+    for snapshot_id in (1, 20, 21, 52):
+        then = current.current_table(records.where(F.col("snapshot_id") <= snapshot_id)).collect()
+        assert sorted(map(str, current.table_as_of(history, snapshot_id).collect())) == sorted(map(str, then))
+    spans = {}
+    for r in sorted(rows, key=lambda r: (r.ics_id, r.valid_from)):
+        before = spans.get(r.ics_id)
+        assert before is None or (before[-1] == r.valid_from and before[:-2] != tuple(r)[:-2])
+        spans[r.ics_id] = tuple(r)
+
+
+def test_snapshot_drift_takes_in_new_snapshots_alone(spark, sf0001, scratch):
+    records = spark.read.parquet(os.path.join(sf0001, "feed_records.parquet"))
+    early, store = os.path.join(scratch, "early"), os.path.join(scratch, "store")
+    records.where("snapshot_id <= 30").write.parquet(f"{early}/feed_records.parquet")
+    jobs.feed_drift_by_snapshot(spark, early, store)
+    drift = jobs.feed_drift_by_snapshot(spark, sf0001, store).collect()
+    values = {}
+    rows, checks = current.applied_latest_rows(records)
+    for r in rows.collect():
+        for measure in current.WATCHED:
+            if (r[f"ics_wildfire_{measure}"] or 0) > 0:
+                values.setdefault(f"ics_wildfire_{measure}", []).append((r.snapshot_id, r[f"ics_wildfire_{measure}"]))
+    assert len(drift) == checks.where("passed").count() * len(current.WATCHED)
+    for r in drift:
+        for n, median, own in ((r.n, r.median, [v for s, v in values.get(r.name, []) if s == r.snapshot_id]),
+                               (r.n_before, r.median_before, [v for s, v in values.get(r.name, []) if s < r.snapshot_id])):
+            assert n == len(own) and (median is None) == (not own)
+            if own:
+                ranks = [i for i, v in enumerate(sorted(own), start=1) if v == median]
+                assert min(abs(i - (n + 1) / 2) for i in ranks) <= max(1, 0.01 * n)
+
+
 def test_last_snapshot_without_reports_retains_all(spark):
     s1, _, s3 = _snapshots()
     page = [(9, s1[0][1], 1, "<html>busy</html>")]  # made up: an error page in place of records

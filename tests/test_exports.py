@@ -10,6 +10,7 @@ import os
 from blazeline.plans import exports as plan
 from blazeline.sources import csv_records
 from blazeline.sources import exports as ex
+from blazeline.sources import sinks
 from blazeline.streaming import ingest
 
 FILES = "path string, modified_at timestamp_ntz, length long, content string"
@@ -205,3 +206,37 @@ def test_long_fields_and_blanks_after_quotes_are_read():
     assert parse_csv_text(f'A,B\n"Pine" ,{long}\n') == ("ok", ["A", "B"], [["Pine", long]])
     assert parse_csv_text('A,B\n"Pine,1\n')[0] == "failed"
     assert parse_csv_text('A,B\nPine,"1\n2"')[2] == [["Pine", "1\n2"]]
+
+
+def test_deliveries_replace_changed_files_alone(spark, scratch):
+    def tables():
+        """All converted rows, by table and year."""
+        found = {}
+        for table in os.listdir(f"{scratch}/tables"):
+            for year in os.listdir(f"{scratch}/tables/{table}"):
+                rows = sinks.read_current(spark, plan.yearly_table_root(scratch, table, year))
+                found[table, year] = sorted(str(sorted(r.asDict().items())) for r in rows.collect())
+        return {unit: rows for unit, rows in found.items() if rows}
+
+    def delivered(exports):
+        return spark.createDataFrame([(p, T0, len(c.encode()), c) for p, c in exports], FILES)
+
+    def changes(exports):
+        return {r.path[4:8] + r.path[-7:-4]: tuple(r)[3:] for r in plan.refresh(spark, delivered(exports), scratch).collect()}
+
+    other = "raw/2024/exports/SIT209_HISTORY_INCIDENT_209_REPORTS.p000c09.csv"
+    first, second = EXPORTS[0][0], EXPORTS[1][0]
+    assert changes([(first, REPORTS_2024), (other, "INCIDENT_NUMBER\n77\n")]) == {
+        "2024c00": ("added", 0, 2), "2024c09": ("added", 0, 1)}
+    corrected = [(first, "INCIDENT_NUMBER,NOTE\n007,late\n"), (other, "INCIDENT_NUMBER\n77\n"), (second, REPORTS_2025)]
+    assert changes(corrected) == {"2024c00": ("replaced", 2, 1), "2024c09": ("unchanged", 1, 1), "2025c01": ("added", 0, 2)}
+    now = tables()
+    assert [len(rows) for _, rows in sorted(now.items())] == [2, 2]
+    assert not any("Lost Gulch" in row for rows in now.values() for row in rows)
+    root = plan.yearly_table_root(scratch, "SIT209_HISTORY_INCIDENT_209_REPORTS", 2024)
+    versions = sinks.committed_versions(spark, root)
+    assert {c for c, _, _ in changes(corrected).values()} == {"unchanged"} and tables() == now
+    assert versions == sinks.committed_versions(spark, root)
+    # A corrected file that cannot be read takes its old rows with it.
+    assert changes([(second, 'A,B\n"open\n')]) == {"2025c01": ("replaced", 2, 0)}
+    assert [unit[1] for unit in tables()] == ["2024"]
