@@ -18,6 +18,7 @@ from blazeline.schemas import (
     SIT_STRUCTURE_SCHEMA,
 )
 from blazeline.sources import exports as ex
+from blazeline.sources import split_csv
 from blazeline.sources.sinks import path_exists, read_current, write_version
 from blazeline.sources.tables import with_sequence
 
@@ -42,13 +43,22 @@ def stage_parsed(spark: SparkSession, files: DataFrame, work_dir: str) -> DataFr
     return ex.stage_exports(files, f"{work_dir.rstrip('/')}/_parsed")
 
 
-def convert(spark: SparkSession, files: DataFrame, out_root: str) -> tuple[DataFrame, str]:
+def convert(spark: SparkSession, files: DataFrame | str, out_root: str,
+            after_year: int | None = None) -> tuple[DataFrame, str]:
     """Convert exports to per-table text tables under ``<out_root>/tables``.
 
-    Returns the per-file status and the folder of converted tables. A failed file
-    is reported and skipped; the other files are still converted.
+    ``files`` is a table of export files, or a folder of large ones, each of which many tasks
+    parse. With ``after_year``, only later years are converted. Returns the per-file status
+    and the folder of converted tables. A failed file is reported and skipped; the other
+    files are still converted.
     """
-    parsed = stage_parsed(spark, files, out_root)
+    if isinstance(files, str):
+        parsed = split_csv.parse_large_exports(spark, files, f"{out_root.rstrip('/')}/_parsed")
+        later = F.regexp_extract("path", r"[0-9]{4}", 0).try_cast("int") > F.lit(after_year)
+        parsed = parsed if after_year is None else parsed.where(later)
+    else:
+        wanted = ex.archive_manifest(files).where(F.col("data_year") > F.lit(after_year)).select("path")
+        parsed = stage_parsed(spark, files if after_year is None else files.join(wanted, "path", "left_semi"), out_root)
     tables_root = f"{out_root.rstrip('/')}/tables"
     ex.write_tables(parsed, tables_root)
     return ex.file_status(parsed), tables_root

@@ -57,7 +57,7 @@ def parse_csv_text(text: str | None) -> tuple[str, list[str] | None, list[list[s
     return STATUS_OK, header, [[_clean(v) for v in r] for r in records]
 
 
-def _unique_lower(names: list[str]) -> list[str]:
+def unique_lower(names: list[str]) -> list[str]:
     seen, out = set(), []
     for n in names:
         key = n.lower()
@@ -78,7 +78,7 @@ def parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             status, header, records = parse_csv_text(content)
-            names = _unique_lower(header) if header else None
+            names = unique_lower(header) if header else None
             buf.append((path, 0, status, len(records), names, None))
             for i, rec in enumerate(records, start=1):
                 buf.append((path, i, None, None, None, rec))

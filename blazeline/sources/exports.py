@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blazeline.functions import lenient_number, lenient_whole_number
+from blazeline.functions.text import normalize_space
 from blazeline.sources import csv_records
 from blazeline.sources.csv_records import STATUS_EMPTY, STATUS_FAILED, STATUS_OK
 
@@ -69,7 +70,7 @@ def schema_catalog(files: DataFrame) -> DataFrame:
     cells = content.select("path", F.posexplode(header).alias("pos", "name"))
     return (manifest.join(cells, "path")
             .select("path", "data_year", "table_name", (F.col("pos") + 1).cast("int").alias("position"),
-                    F.trim(F.regexp_replace("name", "\r$", "")).alias("column_name")))
+                    normalize_space("name").alias("column_name")))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 
 from blazeline.plans import exports as plan
 from blazeline.sources import csv_records
 from blazeline.sources import exports as ex
-from blazeline.sources import sinks
+from blazeline.sources import sinks, split_csv
 from blazeline.streaming import ingest
 
 FILES = "path string, modified_at timestamp_ntz, length long, content string"
@@ -240,3 +241,32 @@ def test_deliveries_replace_changed_files_alone(spark, scratch):
     # A corrected file that cannot be read takes its old rows with it.
     assert changes([(second, 'A,B\n"open\n')]) == {"2025c01": ("replaced", 2, 0)}
     assert [unit[1] for unit in tables()] == ["2024"]
+
+
+def test_large_files_are_parsed_in_blocks(spark, scratch):
+    """Blocks of a few dozen bytes give the rows of the whole-file parser."""
+    rng = random.Random(8)
+    values = ["", "NA", "7", " x ", "a,b", 'say ""hi""', "line\nbreak", "\n\n", "é" * 30 + "\n" * 5, "last\r\nzone"]
+    texts = {"2024_long": None, "2024_failed": 'A,B\n1,"open\n' + "2,3\n" * 30, "2025_short": "A,B\n" + "1,2\n" * 9 + "1\n",
+             "2025_header": "A,a\n", "2025_stray": 'A,B\n5" pipe,x\n6" pipe,y\n', "2025_blank": "A,B\r\n\r\n1,2\r\n"}
+    records = [",".join(f'"{v}"' if set(v) & set(',"\n') else v for v in rng.choices(values, k=3)) for _ in range(200)]
+    texts["2024_long"] = "\n".join(["A,B,C", *[r for r in records if r != ",,"]])
+    os.makedirs(f"{scratch}/in")
+    for name, text in texts.items():  # made-up exports for the test
+        with open(f"{scratch}/in/{name}.csv", "w", newline="") as f:
+            f.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150b")
+    try:
+        found = split_csv.parse_large_exports(spark, f"{scratch}/in", f"{scratch}/work").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    whole = spark.createDataFrame([(f"file:{scratch}/in/{n}.csv", t) for n, t in texts.items()], "path string, content string")
+
+    def comparable(rows):
+        return sorted((r.path.rsplit("/")[-1], r.record_no, r.status, r.rows, r.names, r.fields) for r in rows)
+
+    assert comparable(found) == comparable(ex.parse_exports(whole).collect())
+    assert len({r.block for r in spark.read.parquet(f"{scratch}/work/blocks").collect()}) > 20
+    status, tables = plan.convert(spark, f"{scratch}/in", f"{scratch}/out", after_year=2024)
+    assert {r.data_year for r in status.collect()} == {2025} and "2024_long" not in os.listdir(tables)
