@@ -20,8 +20,6 @@ CASUALTY_LABELS = {
     "evacuated": "Evacuated",
 }
 
-# Code tables hold a few hundred ids per year; this bounds the broadcast side.
-
 
 def yearly_casualty_codes(codes: DataFrame) -> DataFrame:
     """The lookup ids that mean each casualty category, per archive year."""

@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from blazeline.functions.dates import parse_month_first_timestamp
 
-# Row count above which a lookup is not broadcast but joined with a shuffle.
-
 
 def select_available(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep the wanted columns that exist, cast to the wanted type; absent ones are typed nulls."""

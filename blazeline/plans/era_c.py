@@ -9,7 +9,7 @@ Plan outline (one lazy plan):
 * structures: top row per report by destroyed count (window with group limit).
 * casualties: one broadcast join against the yearly code table, then one grouped
   pass for all six casualty columns.
-* FIPS dimensions: fixed-size lookups, broadcast after a row-count check.
+* FIPS dimensions: fixed-size lookups, which Spark broadcasts by their size.
 * crosswalk: one aggregation (min = max of the interagency id per link).
 * left joins on the report id, a projection, distinct, and the year cutoff.
 """
@@ -48,8 +48,6 @@ from blazeline.sources.tables import with_sequence
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
-# FIPS tables list a few thousand counties; this bounds their broadcast.
-
 
 def reports(sit_reports: DataFrame) -> DataFrame:
     """Reports with the grouping key, the incident id and the parsed report time."""

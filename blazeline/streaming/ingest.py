@@ -38,13 +38,15 @@ def read_status(spark: SparkSession, out_root: str) -> DataFrame | None:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Convert the exports of one micro-batch that have not been converted before."""
     done = read_status(spark, out_root)
-    files = batch.select("path", "content")
+    files = batch.select("modified_at", "path", "content")
     if done is not None:
         # A replayed batch converts its own files again and overwrites their rows.
         earlier = done.where(F.col("batch_id") != batch_id).select("path")
         files = files.join(earlier, "path", "left_anti")
     staged = f"{out_root.rstrip('/')}/_parsed/batch_id={batch_id}"
-    ex.parse_exports(files).write.mode("overwrite").parquet(staged)
+    # Files are converted from the oldest on, spread over all tasks.
+    dealt = files.repartitionByRange("modified_at", "path").sortWithinPartitions("modified_at", "path")
+    ex.parse_exports(dealt).write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
     for table, cols in ex.table_columns(parsed).items():
         (ex.records_as_text(parsed, table, cols).withColumn("batch_id", F.lit(batch_id))
