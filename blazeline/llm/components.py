@@ -1,4 +1,4 @@
-"""Connected components of links, and of links that must be searched in blocks."""
+"""Connected components of links that must be searched in blocks."""
 
 from __future__ import annotations
 
@@ -8,38 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blazeline.llm.common import materialize
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for every id in ``links(a, b)``; the smallest id names it.
-
-    Alternates the large-star and small-star steps: first every node's larger
-    neighbours, then its smaller ones, are linked to the smallest node in sight, until
-    each component is a star around its smallest member. Minima combine before the
-    shuffle, and the joins are plain equi-joins whose large keys Spark splits.
-    """
-    stars = _star_links(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a <> b").distinct())
-    while True:
-        stars = materialize(stars, "components")
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (both.where("b > a").join(lowest, "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        settled = stars.groupBy().agg(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.count("*"))
-        after = materialize(_star_links(large), "components")
-        if settled.first() == after.groupBy().agg(
-                F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.count("*")).first():
-            centers = after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            return after.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centers)
-        stars = after
-
-
-def _star_links(links: DataFrame) -> DataFrame:
-    """The small-star step on links with ``a > b``: ``a`` and its neighbours join the lowest."""
-    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return lowest.select("a", F.col("low").alias("b")).unionByName(moved).distinct()
+from blazeline.operators.components import connected_components
 
 
 def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -28,7 +28,8 @@ from blazeline.llm.components import components_in_blocks
 
 WIDTH = 5
 SIMILARITY = 0.8
-BANDS, BAND_PLACES = 26, 5
+BANDS, BAND_PLACES = 20, 7  # find 99 of 100 pairs at the least similarity, and 1 of 30 at half of it
+SPOKES_PER_TEXT = 500       # texts that are compared with one copy of another
 CHUNK_SHINGLES = 1 << 19
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -143,26 +144,48 @@ def overlap(a: Counter, b: Counter) -> float:
 
 
 def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, counted = None, Counter()
+    """Linked pairs, from rows in which each hub's text comes ahead of those to compare with it."""
+    counted = Counter()
     for batch in batches:
-        keep = []
-        for a, left, right in zip(batch["a"].to_pylist(), batch["_left"], batch["_right"]):
-            if a != last:
-                last, counted = a, Counter(shingle_hashes(left.as_py()).tolist())
-            keep.append(overlap(counted, Counter(shingle_hashes(right.as_py()).tolist())) >= SIMILARITY)
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        hubs, spokes = [], []
+        for hub, spoke, text in zip(batch["hub"].to_pylist(), batch["spoke"].to_pylist(), batch["text"]):
+            shingles = Counter(shingle_hashes(text.as_py()).tolist())
+            if spoke is None:
+                counted = shingles
+            elif overlap(counted, shingles) >= SIMILARITY:
+                hubs.append(hub)
+                spokes.append(spoke)
+        yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(spokes, pa.int64())], names=["a", "b"])
+
+
+def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs(a, b)`` whose texts overlap enough.
+
+    Of each pair, the id that occurs in more of them is the hub. Its text is sent once for
+    every few hundred others, not once for each.
+    """
+    pairs = materialize(pairs, "candidate-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    met = materialize(met, "candidate-counts")
+    for side in ("a", "b"):
+        pairs = pairs.join(broadcast_if_small(met.select(F.col("id").alias(side), F.col("n").alias(f"_{side}"))), side)
+    first = F.struct("_a", "a") >= F.struct("_b", "b")
+    parts = F.ceil(F.greatest("_a", "_b") / SPOKES_PER_TEXT)
+    spoke = F.when(first, F.col("b")).otherwise(F.col("a"))
+    dealt = materialize(pairs.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"), spoke.alias("spoke"),
+                                     F.pmod(F.xxhash64(spoke), parts).alias("part")), "candidate-stars")
+    heads = dealt.select("hub", "part").distinct()
+    rows = texts.join(broadcast_if_small(dealt), F.col("id") == F.col("spoke")).select("hub", "part", "spoke", "text").unionByName(
+        texts.join(broadcast_if_small(heads), F.col("id") == F.col("hub"))
+        .select("hub", "part", F.lit(None).cast("long").alias("spoke"), "text"))
+    return (rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
+            .mapInArrow(_similar_batches, "a long, b long"))
 
 
 def near_duplicate_texts(texts: DataFrame) -> DataFrame:
     """``(id, component)`` of the distinct ``texts(id, text)`` that have a near duplicate."""
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("id").alias("a"), F.col("text").alias("_left"))
-        right = texts.select(F.col("id").alias("b"), F.col("text").alias("_right"))
-        both = pairs.join(right, "b").join(left, "a")
-        return both.select("a", "b", "_left", "_right").mapInArrow(_similar_batches, "a long, b long")
-
     bands = materialize(texts.mapInArrow(_band_batches, "block long, id long"), "signature-bands")
-    return components_in_blocks(bands, verify)
+    return components_in_blocks(bands, lambda pairs: similar_pairs(texts, pairs))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
