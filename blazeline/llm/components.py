@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from blazeline.llm.common import materialize
 from blazeline.operators.components import connected_components
+from blazeline.operators.relational import top_per_key
+
+TRIES = 16                  # members of a large component that an id outside it is compared with first
 
 
 def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -21,11 +24,13 @@ def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFr
 
     1. every id is compared with one centre, the best connected in its blocks;
     2. ids still apart from the centre of a block are compared with that centre;
-    3. in blocks that still hold several components, what lies outside the largest is
+    3. ids outside the largest component of their blocks are compared with a few members
+       of it, the best connected ones;
+    4. in blocks that still hold several components, what lies outside the largest is
        compared with every id of the other components.
 
     Members of one component need no comparison, so a block full of near copies costs
-    a few pairs per member, and the third step sees only the stragglers.
+    a few pairs per member, and the last step sees only the stragglers.
     """
     shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
     blocks = materialize(blocks.join(shared, "block"), "shared-blocks")
@@ -44,22 +49,37 @@ def components_in_blocks(blocks: DataFrame, verify: Callable[[DataFrame], DataFr
     links = links.unionByName(materialize(verify(_pairs(again, "id", "centre")), "block-links"))
     labels = connected_components(links)
 
-    named = (blocks.join(labels, "id", "left")
-             .select("block", "id", F.coalesce("component", "id").alias("component")))
-    sizes = named.groupBy("block", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("block").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                      F.count("*").alias("components")).where("components > 1")
-    mixed = materialize(named.join(main.drop("components"), "block"), "block-stragglers")
+    mixed = _several_components(blocks, labels)
+    best_block = (mixed.where("component <> main").groupBy("id")
+                  .agg(F.max_by("block", F.struct("size", "block")).alias("block")))
+    middle = top_per_key(mixed.where("component = main").join(known, "id"), ["block"],
+                         [F.col("met").desc(), F.col("id").desc()], TRIES)
+    few = materialize(_pairs(best_block.join(middle.select("block", F.col("id").alias("member")), "block"), "id", "member"),
+                      "block-tries")
+    links = links.unionByName(materialize(verify(few), "block-links"))
+    labels = connected_components(links)
+
+    mixed = _several_components(blocks, labels)
     outside = mixed.where("component <> main").select("block", F.col("id").alias("a"), F.col("component").alias("_own"))
     rest = (outside.join(mixed, "block")
             .where((F.col("component") != F.col("_own"))
                    & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))))
-    tried = _pairs(spokes, "id", "centre")
+    tried = _pairs(spokes, "id", "centre").unionByName(few)
     untried = _pairs(rest, "a", "id").join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(materialize(verify(untried), "block-links"))
     return connected_components(links)
 
 
+def _several_components(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of blocks that hold several components, with the largest of these and its size."""
+    named = (blocks.join(labels, "id", "left")
+             .select("block", "id", F.coalesce("component", "id").alias("component")))
+    sizes = named.groupBy("block", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("block").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_components"))
+    largest = main.where("_components > 1").select("block", F.col("_main.component").alias("main"), F.col("_main.n").alias("size"))
+    return materialize(named.join(largest, "block"), "block-stragglers")
+
+
 def _pairs(df: DataFrame, left: str, right: str) -> DataFrame:
     """Distinct unordered pairs as ``(a, b)`` with ``a < b``."""
     return df.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
