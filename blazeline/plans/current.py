@@ -12,7 +12,7 @@ same rules one landed snapshot at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,7 @@ from blazeline.operators.relational import (
 )
 from blazeline.schemas import BASE_INCIDENT_SCHEMA
 from blazeline.sources.feed import flatten_feed_records
+from blazeline.sources.sinks import write_checked
 
 REQUIRED_AREA_UNIT = "Acres"
 
@@ -129,6 +130,17 @@ def harmonize_snapshot(records: DataFrame, snapshot_id: int | None = None,
     return harmonize_rows(latest, west_longitude).drop("snapshot_id")
 
 
+def write_snapshot(records: DataFrame, snapshot_id: int, table_root: str) -> str:
+    """Write one snapshot in the 14 common columns, checking its area units in the same pass.
+
+    A snapshot with a latest report in another unit raises, and no new version is published.
+    """
+    units = Observation()
+    latest = latest_feed_reports(records.where(F.col("snapshot_id") == F.lit(snapshot_id))).observe(
+        units, F.count_if(~F.col("disp_inc_area_unit").eqNullSafe(F.lit(REQUIRED_AREA_UNIT))).alias("reports_not_in_acres"))
+    return write_checked(harmonize_rows(latest).drop("snapshot_id"), table_root, units)
+
+
 def applied_latest_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Harmonized latest rows of applied snapshots, and the per-snapshot checks."""
     latest = latest_feed_reports(records)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
@@ -66,6 +66,28 @@ def write_version(df: DataFrame, table_root: str, version: int | None = None) ->
     return path
 
 
+class FailedCheck(ValueError):
+    """Rows on their way to a table broke a rule, so the written version was not published."""
+
+
+def write_checked(df: DataFrame, table_root: str, check: Observation, version: int | None = None) -> str:
+    """Write ``df`` as a new version that becomes current only if ``check`` counted nothing.
+
+    ``check`` observes rows somewhere in the plan of ``df``, so the check needs no pass of its
+    own. All its values must be zero; otherwise the files stay unpublished and this raises.
+    """
+    version = time.time_ns() if version is None else version
+    path = f"{table_root}/{version_name(version)}"
+    (df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(path))
+    failures = {name: n for name, n in check.get.items() if n}
+    if failures:
+        raise FailedCheck(f"not published, {failures}: {path}")
+    fs, marker = _fs(df.sparkSession, f"{path}/_SUCCESS")
+    fs.create(marker, True).close()
+    return path
+
+
 def write_versions(df: DataFrame, table_root: str, versions: Sequence[int]) -> None:
     """Write several versions at once; ``df`` names the version of each row in column ``version``.
 

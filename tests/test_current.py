@@ -205,6 +205,16 @@ def test_snapshot_drift_takes_in_new_snapshots_alone(spark, sf0001, scratch):
                 assert min(abs(i - (n + 1) / 2) for i in ranks) <= max(1, 0.01 * n)
 
 
+def test_a_failed_check_publishes_nothing(spark, scratch):
+    records = spark.createDataFrame([r for s in _snapshots() for r in s], FEED)
+    path = current.write_snapshot(records, 1, scratch)
+    assert spark.read.parquet(path).count() == 2 and sinks.current_version_path(spark, scratch) == path
+    with pytest.raises(sinks.FailedCheck, match="reports_not_in_acres"):
+        current.write_snapshot(records, 2, scratch)
+    assert sinks.current_version_path(spark, scratch) == path
+    assert spark.read.parquet(current.write_snapshot(records, 3, scratch)).count() == 2
+
+
 def test_last_snapshot_without_reports_retains_all(spark):
     s1, _, s3 = _snapshots()
     page = [(9, s1[0][1], 1, "<html>busy</html>")]  # made up: an error page in place of records
