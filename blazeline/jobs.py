@@ -371,6 +371,20 @@ def complex_member_fires(spark: SparkSession, root: str) -> DataFrame:
     return identities.complex_member_fires(all_incidents(spark, root))
 
 
+def county_year_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Fires, area and losses per county and year, exports of 2024 and later included.
+
+    Incidents whose place names match no county are written beside the matched ones.
+    """
+    fips, work_dir = _t(spark, root, "fips_codes"), new_work_dir(spark, "counties")
+    table = historical.build(_era_a(spark, root), _era_b(spark, root), harmonize_era_c_with_exports(spark, root))
+    full = series.all_incidents(table, current_table(spark, root))
+    series.county_matches(full, fips).write.parquet(f"{work_dir}/matches")
+    matches = spark.read.parquet(f"{work_dir}/matches")
+    matches.where("county_code is null").write.parquet(f"{work_dir}/unmatched")
+    return series.county_year_panel(matches, fips)
+
+
 def renamed_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Fires that the full series lists under several ids, because their name changed."""
     return series.renamed_incidents(all_incidents(spark, root))

@@ -133,3 +133,34 @@ def renamed_incidents(series: DataFrame) -> DataFrame:
             .groupBy("stem").agg(F.sort_array(F.collect_list("ics_id")).alias("ics_ids"),
                                  F.count("*").cast("int").alias("n_ids"), F.sum("n").alias("n_rows"))
             .where("n_ids >= 2"))
+
+
+def county_matches(series: DataFrame, fips: DataFrame) -> DataFrame:
+    """Every incident row with each county of its state and county name; codes are null where none matches."""
+    counties = (fips.dropDuplicates(["state_code", "county_code"])
+                .select("state_code", "county_code", normalize_name("state").alias("_state"), normalize_name("county").alias("_county")))
+    keyed = series.withColumns({"_state": normalize_name("ics_state"), "_county": normalize_name("ics_county")})
+    return keyed.join(counties, ["_state", "_county"], "left").drop("_state", "_county")
+
+
+# Columns of the county panel and the measures that they sum.
+PANEL_MEASURES = {"area_km2": "ics_wildfire_area", "struct_destroyed": "ics_wildfire_struct_destroyed",
+                  "fatalities": "ics_wildfire_fatalities_tot", "evacuated": "ics_wildfire_evacuation_tot"}
+
+
+def county_year_panel(matches: DataFrame, fips: DataFrame, years: tuple[int, int] = (1999, 2026)) -> DataFrame:
+    """One row per county and year, also without a fire, from :func:`county_matches`.
+
+    An id listed several times in a county and year counts once, with its largest values. A
+    measure is 0 without incidents, but null if there were some and none gives a value.
+    """
+    keys = ["state_code", "county_code", "year"]
+    fires = (matches.where("county_code is not null").withColumn("year", _year()).groupBy(*keys, "ics_id")
+             .agg(*[F.max(c).alias(name) for name, c in PANEL_MEASURES.items()]))
+    totals = fires.groupBy(*keys).agg(F.count("*").alias("incidents"), *[F.sum(c).alias(c) for c in PANEL_MEASURES])
+    panel = (fips.dropDuplicates(["state_code", "county_code"])
+             .withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[1])))))
+    none = F.col("incidents").isNull()
+    return panel.join(totals, keys, "left").select(
+        *keys, "state", "county", F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
+        *[F.when(none, 0.0).otherwise(F.col(c)).alias(c) for c in PANEL_MEASURES])

@@ -10,7 +10,7 @@ import pytest
 
 from blazeline import jobs
 from blazeline.operators.components import connected_components
-from blazeline.plans import current, identities
+from blazeline.plans import current, identities, series
 from blazeline.plans.profiles import incident_ids
 from blazeline.schemas import INCIDENT_SCHEMA
 from blazeline.sources.feed import flatten_feed_records
@@ -103,3 +103,22 @@ def test_complex_members_equal_all_pairs(spark):
         spark.createDataFrame(rows, INCIDENT_SCHEMA)).collect()}
     assert found.keys() == expected.keys() and len(found) > 100
     assert all(found[k][0] == pytest.approx(v[0], abs=1e-6) and found[k][1:] == v[1:] for k, v in expected.items())
+
+
+def test_county_panel_counts_each_fire_once(spark):
+    # Made-up incidents: names in other case, one listed twice, one without figures, one without a county.
+    def fire(ics_id, year, state, county, area, destroyed):
+        return (ics_id, dt.date(year, 7, 1), None, None, None, area, destroyed, None, None, None, state, county,
+                None, None, None, None, None, None, None)
+
+    rows = [fire("a", 2020, "co", " Alpine\t", 2.0, 1.0), fire("a", 2020, "CO", "ALPINE", 5.0, None),
+            fire("b", 2020, "CO", "Alpine", 1.0, None), fire("c", 2021, "CO", "Alpine", None, None),
+            fire("d", 2021, "CO", "Nowhere", 9.0, None), fire("e", 2021, None, None, 9.0, None)]
+    fips = spark.createDataFrame([("CO", 8.0, "Colorado", 3.0, "Alpine"), ("CO", 8.0, "Colorado", 5.0, "Basin")],
+                                 "state string, state_code double, state_name string, county_code double, county string")
+    matches = series.county_matches(spark.createDataFrame(rows, INCIDENT_SCHEMA), fips)
+    assert matches.where("county_code is null").count() == 2
+    panel = {(r.county_code, r.year): tuple(r)[5:] for r in series.county_year_panel(matches, fips, (2019, 2021)).collect()}
+    nothing = (0, 0.0, 0.0, 0.0, 0.0)
+    assert panel == {(3.0, 2019): nothing, (3.0, 2020): (2, 6.0, 1.0, None, None), (3.0, 2021): (1, None, None, None, None),
+                     (5.0, 2019): nothing, (5.0, 2020): nothing, (5.0, 2021): nothing}
