@@ -238,11 +238,11 @@ def _placed(block: Block, numbers: Iterator[int], most_empty: float) -> Iterator
 def pack_whole_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of every document of ``docs`` (``doc_id``, ``text``), with its token ids.
 
-    ``ids`` holds them as little-endian 32-bit numbers. A document with its end token is one piece if it fits a sequence. Longer ones are cut into
-    full pieces, of which only the first may be shorter. ``start`` is the piece's place in its
-    document, ``offset`` its place in sequence ``sequence_id``, gapless from 0. A null text
-    is an empty one, which still has its end token. Equal rows are packed as often as they occur;
-    other columns are ignored.
+    ``ids`` holds them as little-endian 32-bit numbers. A document with its end token is one
+    piece if it fits a sequence. Longer ones are cut into full pieces, of which only the first
+    may be shorter. ``start`` is the piece's place in its document, ``offset`` its place in
+    sequence ``sequence_id``, gapless from 0. A null text is an empty one, which still has its
+    end token. Equal rows are packed as often as they occur; other columns are ignored.
     """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(ranks_path)
