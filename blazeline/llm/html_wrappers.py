@@ -1,22 +1,24 @@
 """Main text of web pages by wrappers inferred for each host.
 
 The pages of a host come from few templates. A page is read as a stream of text blocks,
-each named by the elements around it. Streams of one host are aligned one after another
-into a wrapper, a regular expression without alternatives: blocks found in all pages
-stay, runs that repeat become repeated groups, and what only some pages have becomes
-optional. Each named place in the wrapper is a text slot. Text that a slot repeats over
-the pages of a host belongs to the template. Of what varies, the names of the elements
-around a slot and its share of link text decide whether it belongs to the main text.
+each named by the elements around it. Streams of one host are aligned into a wrapper, a
+regular expression without alternatives: blocks found in all pages stay, runs that repeat
+become repeated groups, and what only some pages have becomes optional. Every page is then
+matched with the wrapper of its host, which gives each of its texts a place there. A place
+whose text stays the same over the pages belongs to the template, one whose text varies is
+a slot. The elements around a slot tell whether it holds main text or, say, a menu.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from heapq import nlargest
 from html import unescape
+from itertools import accumulate
 from os.path import commonprefix
 
 import pandas as pd
@@ -37,13 +39,17 @@ SELF_ENDING = frozenset({"p", "li", "dt", "dd", "option", "tr", "td", "th"})
 
 MAIN = re.compile(r"(^|/)(article|main)\b")
 MARGIN = re.compile(
-    r"(^|/)(head|nav|footer|aside|form|menu|dialog|button|select)\b"
+    r"(^|/)(head|title|nav|footer|aside|form|menu|dialog|button|select)\b"
     r"|[.](?:[^/]*[^a-z/])?(ads?|advert\w*|banner|sponsor\w*|menu|nav\w*|sidebar|side|notice|cookies?|consent|comments?"
-    r"|replies|promo\w*|footer|header|related|share|social|newsletter|subscribe|popup|modal|breadcrumbs?)(?![a-z])")
-PAGE_HEADER = re.compile(r"(^|/)header\b")
+    r"|replies|promo\w*|footer|related|share|social|newsletter|subscribe|popup|modal|breadcrumbs?)(?![a-z])")
+# Outside an article; the header of an entry or a post holds its headline.
+PAGE_HEADER = re.compile(r"(^|/)header(?![^/]*(entry|post|article|story))\b"
+                         r"|[.](?:[^/]*[^a-z/])?(?<!entry.)(?<!post.)(?<!article.)(?<!story.)header(?![a-z])")
+HEADING = re.compile(r"(^|/)h[1-6]\b[^/]*$")
 
-# Text is part of the template if so many different pages, and this share of those with its slot, have it.
+# Text is part of the template if so many different pages, and this share of those with its place, have it.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 8, 0.5
+STREAMS = 200               # aligned by one task at a time
 
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:
@@ -136,6 +142,45 @@ def align(wrapper: Wrapper, page: Wrapper) -> Wrapper:
     return tuple(out)
 
 
+def slot_numbers(page: Wrapper, paths: list[str]) -> list[int]:
+    """For each of the ``paths`` that were folded into ``page``, the number of its slot there."""
+    at, first, out = 0, 0, []
+    for group, mark in page:
+        width = len(group)
+        while True:
+            out += range(first, first + width)
+            at += width
+            if not mark or tuple(paths[at:at + width]) != group:
+                break
+        first += width
+    return out
+
+
+def match(wrapper: Wrapper, page: Wrapper) -> list[int]:
+    """For each slot of ``page``, the number of its place in the wrapper.
+
+    A slot that the alignment leaves over takes the first place with the same path.
+    """
+    starts = [0, *accumulate(len(group) for group, _ in wrapper)]
+    first: dict[str, int] = {}
+    for place, path in enumerate(path for group, _ in wrapper for path in group):
+        first.setdefault(path, place)
+    out = [[first[path] for path in group] for group, _ in page]
+    keys = [g for g, _ in wrapper], [g for g, _ in page]
+    for a, b, size in SequenceMatcher(None, *keys, autojunk=False).get_matching_blocks():
+        for i in range(size):
+            out[b + i] = list(range(starts[a + i], starts[a + i + 1]))
+    return [place for group in out for place in group]
+
+
+def dump(wrapper: Wrapper) -> str:
+    return json.dumps(wrapper, separators=(",", ":"))
+
+
+def load(text: str) -> Wrapper:
+    return tuple((tuple(group), mark) for group, mark in json.loads(text))
+
+
 def as_text(wrapper: Wrapper) -> str:
     return " ".join(f"({' '.join(group)}){mark}" for group, mark in wrapper)
 
@@ -167,86 +212,131 @@ def body_hash(blocks: list[tuple[str, str, int]]) -> int:
     return int.from_bytes(blake2b(longest.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("links", pa.int32())]))
-    for batch in batches:
-        read = [unname_containers(read_blocks(h.as_py() or "")) for h in batch["html"]]
-        pages = [[{"path": p, "text": t, "links": n} for p, t, n in blocks] for blocks in read]
-        yield (batch.drop_columns("html").append_column("body", pa.array(map(body_hash, read), pa.int64()))
-               .append_column("blocks", pa.array(pages, kind)))
+BLOCKS = "array<struct<path:string,text:string,links:int,slot:int>>"
 
 
-def _infer(streams: pd.DataFrame) -> pd.DataFrame:
-    """One wrapper from the distinct streams of a host, the most frequent first."""
-    wrapper: Wrapper | None = None
-    for paths in streams.sort_values(["pages", "stream"], ascending=[False, True]).stream:
-        page = fold(paths.split("\n"))
-        wrapper = page if wrapper is None else align(wrapper, page)
-    slots = sorted({path for group, _ in wrapper for path in group})
-    return pd.DataFrame({"host": [streams.host.iloc[0]], "wrapper": [as_text(wrapper)], "slots": [slots]})
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("links", pa.int32()), ("slot", pa.int32())]))
+    for batch in batches:
+        bodies, streams, pages = [], [], []
+        for html in batch["html"]:
+            blocks = unname_containers(read_blocks(html.as_py() or ""))
+            paths = [path for path, _, _ in blocks]
+            stream = fold(paths)
+            bodies.append(body_hash(blocks))
+            streams.append(dump(stream))
+            pages.append([{"path": p, "text": t, "links": n, "slot": slot}
+                          for (p, t, n), slot in zip(blocks, slot_numbers(stream, paths))])
+        yield (batch.drop_columns("html").append_column("body", pa.array(bodies, pa.int64()))
+               .append_column("stream", pa.array(streams, pa.string())).append_column("blocks", pa.array(pages, kind)))
+
+
+def _align_part(part: pd.DataFrame) -> pd.DataFrame:
+    """One wrapper from some streams or wrappers of a host, the most frequent first."""
+    ordered = part.sort_values(["pages", "wrapper"], ascending=[False, True]).wrapper
+    wrapper = load(ordered.iloc[0])
+    for other in ordered.iloc[1:]:
+        wrapper = align(wrapper, load(other))
+    return pd.DataFrame({"host": [part.host.iloc[0]], "part": [part.part.iloc[0]], "wrapper": [dump(wrapper)],
+                         "pages": [part.pages.sum()]})
+
+
+def infer_wrappers(streams: DataFrame) -> DataFrame:
+    """``(host, wrapper)`` from the distinct ``streams(host, stream, pages)``.
+
+    Tasks align parts of a host's streams, then the wrappers of these parts, until one is left.
+    """
+    parts = streams.groupBy("host").agg(F.ceil(F.count("*") / STREAMS).alias("parts"))
+    most = parts.agg(F.max("parts")).first()[0] or 0
+    part = F.pmod(F.xxhash64("stream"), F.col("parts"))
+    wrappers = (streams.join(F.broadcast(parts) if most == 1 else parts, "host")
+                .select("host", part.alias("part"), F.col("stream").alias("wrapper"), "pages"))
+    while True:
+        wrappers = materialize(wrappers.groupBy("host", "part").applyInPandas(
+            _align_part, "host string, part long, wrapper string, pages long"), "host-wrappers")
+        if most <= 1:
+            return wrappers.select("host", "wrapper")
+        most = -(-most // STREAMS)
+        wrappers = wrappers.withColumn("part", F.floor(F.col("part") / STREAMS))
 
 
-def _shortened(paths: Column) -> Column:
-    """A stream with runs of one path cut to two, so pages of any length share streams."""
-    return F.filter(paths, lambda p, i: (i < 2) | (p != F.get(paths, i - 1)) | (p != F.get(paths, i - 2)))
+def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = [match(load(w.as_py()), load(s.as_py())) for w, s in zip(batch["wrapper"], batch["stream"])]
+        yield batch.drop_columns("wrapper").append_column("places", pa.array(places, pa.list_(pa.int32())))
 
 
-def infer_wrappers(parsed: DataFrame) -> DataFrame:
-    """``(host, wrapper, marked, content)`` from ``parsed(host, blocks)``.
+def judge_places(texts: DataFrame) -> DataFrame:
+    """``(host, marked, content)`` from ``texts(host, place, path, text, links)``.
 
-    ``content`` has the slots of the main text, ``marked`` those of them in an article or main element.
+    ``content`` has the places of main text, ``marked`` those of them in an article or main
+    element. Outside of these, places that mostly hold links are no main text.
     """
-    streams = (parsed.where("size(blocks) > 0")
-               .groupBy("host", F.array_join(_shortened(F.col("blocks.path")), "\n").alias("stream"))
-               .agg(F.count("*").alias("pages")))
-    wrappers = streams.groupBy("host").applyInPandas(_infer, "host string, wrapper string, slots array<string>")
-    use = (parsed.select("host", F.explode("blocks").alias("b")).groupBy("host", F.col("b.path").alias("slot"))
-           .agg(F.sum(F.length("b.text")).alias("chars"), F.sum("b.links").alias("links")))
-    slots = wrappers.select("host", "wrapper", F.explode("slots").alias("slot")).join(use, ["host", "slot"])
+    places = texts.groupBy("host", "place").agg(
+        F.min("path").alias("path"), F.sum(F.length("text")).alias("chars"), F.sum("links").alias("links"))
+    inside = F.col("path").rlike(MAIN.pattern)
+    beside = F.col("path").rlike(PAGE_HEADER.pattern) | (2 * F.col("links") > F.col("chars"))
+    main = ~F.col("path").rlike(MARGIN.pattern) & (inside | ~beside)
+    return places.groupBy("host").agg(F.collect_set(F.when(main & inside, F.col("place"))).alias("marked"),
+                                      F.collect_set(F.when(main, F.col("place"))).alias("content"))
 
-    slot = F.col("slot")
-    inside = slot.rlike(MAIN.pattern)
-    margin = slot.rlike(MARGIN.pattern) | (slot.rlike(PAGE_HEADER.pattern) & ~inside) | (2 * F.col("links") > F.col("chars"))
-    judged = slots.select("host", "wrapper", slot, inside.alias("inside"), (~margin).alias("text"))
-    return judged.groupBy("host", "wrapper").agg(
-        F.collect_set(F.when(F.col("text") & F.col("inside"), F.col("slot"))).alias("marked"),
-        F.collect_set(F.when(F.col("text"), F.col("slot"))).alias("content"))
 
+def template_texts(texts: DataFrame) -> DataFrame:
+    """``(host, template)`` from ``texts(host, body, place, path, text)``: hashes of texts that stay in a place.
 
-def template_texts(parsed: DataFrame) -> DataFrame:
-    """``(host, template)`` from ``parsed(host, body, blocks)``: hashes of slot and text that repeat."""
-    seen = (parsed.select("host", "body", F.explode("blocks").alias("b"))
-            .select("host", "body", F.col("b.path").alias("slot"), _place(F.col("b")).alias("place")).distinct())
-    pages = seen.select("host", "slot", "body").distinct().groupBy("host", "slot").agg(F.count("*").alias("pages"))
-    texts = seen.groupBy("host", "slot", "place").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    return (texts.join(pages, ["host", "slot"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_set("place").alias("template")))
+    At least half the pages with that place have such a text, so a place has few of them.
+    It counts by its path from then on: a page that lacks a block may have it one place off.
+    """
+    seen = texts.select("host", "body", "place", _named(F.col("path"), F.col("text")).alias("held")).distinct()
+    pages = seen.select("host", "place", "body").distinct().groupBy("host", "place").agg(F.count("*").alias("pages"))
+    same = seen.groupBy("host", "place", "held").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    return (same.join(pages, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_set("held").alias("template")))
 
 
-def _place(block: Column) -> Column:
-    return F.xxhash64(block["path"], block["text"])
+def _named(path: Column, text: Column) -> Column:
+    return F.xxhash64(path, text)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of ``pages(page_id, url, html)``.
 
     Blocks are joined by a line break. A page without html or main text has an empty
-    text. Pages whose url is null or names no host form a group of their own.
+    text. Pages whose url is null or names no host form a group of their own. A heading
+    that all pages share stays where main text follows it.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     parsed = materialize(pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
-        _parse_batches, "page_id long, url string, host string, body long, blocks array<struct<path:string,text:string,links:int>>"),
-        "page-blocks")
-    wrappers = materialize(infer_wrappers(parsed).join(template_texts(parsed), "host", "left")
-                           .withColumn("template", F.coalesce("template", F.array().cast("array<long>"))), "host-wrappers")
+        _parse_batches, f"page_id long, url string, host string, body long, stream string, blocks {BLOCKS}"), "page-blocks")
+    streams = materialize(parsed.where("size(blocks) > 0").groupBy("host", "stream").agg(F.count("*").alias("pages")),
+                          "page-streams")
+    wrappers = infer_wrappers(streams)
+    chars = F.sum(F.length("wrapper")) / 50
+    places = materialize(streams.select("host", "stream").join(broadcast_if_small(wrappers, chars), "host").mapInArrow(
+        _match_batches, "host string, stream string, places array<int>"), "stream-places")
+    placed = parsed.join(broadcast_if_small(places, F.sum(F.length("stream")) / 50), ["host", "stream"], "left")
+
+    texts = (placed.select("host", "body", "places", F.explode("blocks").alias("b"))
+             .select("host", "body", F.get("places", F.col("b.slot")).alias("place"), "b.path", "b.text", "b.links"))
+    judged = materialize(judge_places(texts).join(template_texts(texts), "host", "left")
+                         .withColumn("template", F.coalesce("template", F.array().cast("array<long>"))), "host-places")
+
     # Pages of a host may differ in template, so each page tells whether it marks its article.
-    marks = F.exists("blocks", lambda b: F.array_contains("marked", b["path"]))
-    slots = F.when(marks, F.col("marked")).otherwise(F.col("content"))
-    content = F.filter("blocks", lambda b: F.array_contains("_slots", b["path"])
-                       & ~F.array_contains("template", _place(b)))
-    text = F.coalesce(F.array_join(F.transform(content, lambda b: b["text"]), "\n"), F.lit(""))
-    return (parsed.join(broadcast_if_small(wrappers, F.sum(F.size("content") + F.size("template"))), "host", "left")
-            .withColumn("_slots", slots).select("page_id", "url", text.alias("text")))
+    slots = F.when(F.arrays_overlap("marked", "places"), F.col("marked")).otherwise(F.col("content"))
+
+    def use(block: Column) -> Column:
+        place = F.get("places", block["slot"])
+        fixed = F.array_contains("template", _named(block["path"], block["text"]))
+        return (F.when(~F.array_contains("_slots", place), "-").when(~fixed, "+")
+                .when(block["path"].rlike(HEADING.pattern), "h").otherwise("-"))
+
+    uses = F.regexp_replace(F.array_join(F.transform("blocks", use), ""), r"h(?=h*+\+)", "+")
+    content = F.filter(F.arrays_zip(F.col("blocks.text").alias("text"), F.split("_uses", "").alias("use")),
+                       lambda z: z["use"] == "+")
+    text = F.coalesce(F.array_join(F.transform(content, lambda z: z["text"]), "\n"), F.lit(""))
+    size = F.sum(F.size("content") + F.size("template"))
+    return (placed.join(broadcast_if_small(judged, size), "host", "left").withColumn("_slots", slots)
+            .withColumn("_uses", uses).select("page_id", "url", text.alias("text")))
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:

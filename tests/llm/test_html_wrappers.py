@@ -53,3 +53,43 @@ def test_classes_of_elements_around_the_article_do_not_hide_it(spark):
     pages = [page.format("<p>Plain text.</p>"), page.format('<div class="with-comments"><article><p>Article.</p></article></div>'),
              '<body><div class="with-comments"><h1>Title</h1><p>Text.</p><div class="comments"><p>Nice!</p></div></div></body>']
     assert texts(spark, pages) == ["Plain text.", "Article.", "Title\nText."]
+
+
+def test_headings_and_links_of_an_article_stay(spark):
+    # Invented articles with the same section headings, a linked sentence and linked sources.
+    page = """<title>Tab {n}</title><body><header class="top">Site</header><article class="post">
+        <header class="entry-header"><h1>Title {n}</h1></header><h2>Introduction</h2><p>Story {n}.</p><h2>Methods</h2>
+        <p>See <a href="/x">the long report on story {n} of the year</a>.</p><h2>Subscribe</h2><p>Get our letter.</p>
+        <h2>Sources</h2><ul><li><a href="/s">First source of {n}</a></li><li><a href="/t">Second source of {n}</a></li></ul>
+        </article><div><a href="/more">More of {n}</a></div></body>"""
+    assert texts(spark, [page.format(n=i) for i in range(12)]) == [
+        f"Title {i}\nIntroduction\nStory {i}.\nMethods\nSee the long report on story {i} of the year.\nSources\n"
+        f"First source of {i}\nSecond source of {i}" for i in range(12)]
+
+
+def test_text_is_judged_by_its_place_in_the_wrapper(spark):
+    # Invented recipes: a notice closes every page; a third say "Stir well." above the list, a third below it.
+    page = "<article><h1>Dish {n}</h1><p>{a}</p><ul><li>Item {n}</li></ul><p>{b}</p><h3>End {n}</h3><p>Printed on paper.</p></article>"
+    said = [("Stir well." if i % 3 == 0 else f"Heat {i}.", "Stir well." if i % 3 == 1 else f"Serve {i}.") for i in range(24)]
+    got = texts(spark, [page.format(n=i, a=a, b=b) for i, (a, b) in enumerate(said)])
+    assert got == [f"Dish {i}\n{a}\nItem {i}\n{b}\nEnd {i}" for i, (a, b) in enumerate(said)]
+
+
+def test_parts_of_a_host_are_aligned_apart_and_then_together(spark, monkeypatch):
+    monkeypatch.setattr(hw, "STREAMS", 2)
+    tags = ["h2", "p", "ul", "pre", "table"]
+    pages = ["<article>" + "".join(f"<{t}>{t} {i}</{t}>" for k, t in enumerate(tags) if i >> k & 1)
+             + "<p>Same notice.</p></article>" for i in range(1, 32)]
+    assert texts(spark, pages) == ["\n".join(f"{t} {i}" for k, t in enumerate(tags) if i >> k & 1) for i in range(1, 32)]
+
+
+def test_every_page_finds_its_places_in_the_wrapper():
+    pages = [list("habababz"), list("hz"), list("hppqz"), list("qqh")]
+    folded = [hw.fold(p) for p in pages]
+    wrapper = folded[0]
+    for page in folded[1:]:
+        wrapper = hw.align(wrapper, page)
+    paths = [path for group, _ in wrapper for path in group]
+    for page, fold in zip(pages, folded):
+        places = hw.match(wrapper, fold)
+        assert [paths[places[slot]] for slot in hw.slot_numbers(fold, page)] == page
