@@ -87,7 +87,8 @@ def complex_member_fires(series: DataFrame, within_km: float = 50.0, within_days
     complexes = points.where("_complex").select(*names, *[F.col(c).alias(f"c_{c}") for c in ("ics_id", "area", "day", "lat", "lon")])
     for name in names:
         complexes = complexes.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
-    near = points.where("not _complex").join(complexes, names).where(
+    # Spark's size statistics miss the copies, so left alone it might broadcast far more than it expects.
+    near = points.where("not _complex").join(complexes.hint("merge"), names).where(
         (F.col("ics_id") != F.col("c_ics_id")) & (F.abs(F.col("day") - F.col("c_day")) <= within_days))
 
     lat, lon, c_lat, c_lon = (F.radians(c) for c in ("lat", "lon", "c_lat", "c_lon"))

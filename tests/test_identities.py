@@ -105,6 +105,15 @@ def test_complex_members_equal_all_pairs(spark):
     assert all(found[k][0] == pytest.approx(v[0], abs=1e-6) and found[k][1:] == v[1:] for k, v in expected.items())
 
 
+def test_complexes_are_never_broadcast(spark):
+    # Made-up incidents; complexes are few here, but their copies can be many.
+    rows = [(f"f{i}", dt.date(2020, 7, 1), None, None, None, 1.0, None, None, 40.0, 110.0, None, None, None, i == 0,
+             None, None, None, None, None) for i in range(5)]
+    found = identities.complex_member_fires(spark.createDataFrame(rows, INCIDENT_SCHEMA))
+    assert len(found.collect()) == 4
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_county_panel_counts_each_fire_once(spark):
     # Made-up incidents: names in other case, one listed twice, one without figures, one without a county.
     def fire(ics_id, year, state, county, area, destroyed):
