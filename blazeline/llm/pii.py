@@ -5,11 +5,13 @@ them, broad patterns propose addresses, and every part of a run of numbers that
 card or phone number, so parts overlap. A gradient-boosted classifier learns from the
 strict matches, also rewritten as people write such numbers at home, what these data look
 like in format and surroundings. What it has not been shown is unlabelled, not clean: the
-threshold follows from the scores of held-out matches alone.
+threshold follows from the scores of matches alone, each by trees that did not see its text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,7 +40,6 @@ CONTEXT = {
 }
 DIGITS = {"card": (14, 19), "phone": (7, 15)}
 
-SAMPLE = 50_000             # candidates that the classifier is fitted on, at most about
 TREES, DEPTH = 12, 4
 LIKELY = 0.5                # least probability of personal data that is redacted
 
@@ -196,18 +197,17 @@ def select_candidates(candidates: DataFrame, strict: DataFrame) -> DataFrame:
     names = [c for c in free.columns if c.startswith("f_")]
     rows = materialize(VectorAssembler(inputCols=names, outputCol="features").transform(free.unionByName(shown))
                        .select(*key, "label", "features"), "pii-candidates")
-    total = rows.count()
-    # A sample by hash, so equal data gives an equal model. A tenth of the texts calibrates.
-    draw = F.pmod(F.xxhash64(*key, "features"), F.lit(1_000_000)) * F.lit(total / SAMPLE / 1_000_000)
-    # The sample is bounded, so a few partitions hold it, and each tree level is a short job.
-    sample = materialize(rows.where(draw < 1).withColumn("held", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(10)) == 0)
-                         .coalesce(4), "pii-sample")
-    train, held = sample.where("not held"), sample.where("held and label = 1")
-    if train.select("label").distinct().count() < 2:
+    if rows.select("label").distinct().count() < 2:
         return rows.select(*key).limit(0)  # nothing to tell apart
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3).fit(train)
+    classifier = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3)
     p = vector_to_array("probability")[1]
-    found = model.transform(held).groupBy("kind").agg(F.avg(p).alias("c"))  # a row for each kind
+    # Each half of the texts is scored by trees that saw only the other, so every match calibrates.
+    half = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(2))
+    scored = [classifier.fit(rows.where(half != i)).transform(rows.where((half == i) & (F.col("label") == 1)))
+              for i in (0, 1) if rows.where(half != i).select("label").distinct().count() == 2]
+    model = classifier.fit(rows)
+    unseen = reduce(DataFrame.unionByName, scored) if scored else model.transform(rows.where("label = 1"))
+    found = unseen.groupBy("kind").agg(F.avg(p).alias("c"))  # a row for each kind
     chosen = (model.transform(rows.where("label = 0")).join(F.broadcast(found), "kind")
               .where(p >= LIKELY * F.col("c")))
     # Of a span and its parts, the whole is redacted.

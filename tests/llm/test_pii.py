@@ -74,3 +74,24 @@ def test_parts_of_a_run(spark):
     got = {(r.start, r.end, r.match, r.more_before, r.more_after) for r in pii.number_parts(runs).collect()}
     assert got == {(5, 19, "(607) 555-1595", False, True), (5, 22, "(607) 555-1595 12", False, False),
                    (11, 19, "555-1595", True, True), (11, 22, "555-1595 12", True, False)}
+
+
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # All data below are made up for the test.
+    docs = spark.createDataFrame([(i, f"write to user{i}@example.com or call +1 607 555 {1000 + i}, order {1_000_000 + i * 7919}") for i in range(80)],
+                                 "doc_id long, text string")
+    written, fitted, materialize = {}, [], pii.materialize
+
+    class Recorded(pii.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.count())
+            return super().fit(rows)
+
+    def kept(df, name):
+        written[name] = materialize(df, name)
+        return written[name]
+
+    monkeypatch.setattr(pii, "GBTClassifier", Recorded)
+    monkeypatch.setattr(pii, "materialize", kept)
+    pii.find_personal_data(docs).collect()
+    assert max(fitted) == written["pii-candidates"].count()
