@@ -2,9 +2,11 @@
 
 The model counts n-grams of the training documents. Good-Turing discounts take mass from
 rare n-grams, and every context passes exactly that mass on to the words never seen after
-it, in proportion to their probability in the shorter context. Probabilities and backoff
-weights are written as tables keyed by context, and scoring joins every token with them,
-from the longest context to the empty one.
+it, in proportion to their probability in the shorter context.
+
+``score_documents`` scores whole documents and exchanges only packed counts.
+``train_model`` writes the same model as tables keyed by context, with which
+``token_probabilities`` joins any tokens, from the longest context to the empty one.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blazeline.llm.common import broadcast_if_small, materialize, read_table
+from blazeline.llm.ngram_blocks import RELIABLE, discounts, score_blocks
 
 ORDER = 2
-RELIABLE = 5                # counts above this are taken as they are
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPACES = "\t\n\x0b\x0c\r"
 
@@ -53,15 +55,10 @@ def good_turing(counts: DataFrame) -> Callable[[Column], Column]:
     occurrence is taken instead.
     """
     few = counts.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
-    n = {r["count"]: r.n for r in few}  # at most six rows
-    top = (RELIABLE + 1) * n.get(RELIABLE + 1, 0) / n.get(1, 1)
-    values = {}
-    for r in range(1, RELIABLE + 1):
-        turing = (r + 1) * n.get(r + 1, 0) / n[r] if r in n else 0.0
-        values[r] = (turing - r * top) / (1 - top) if top < 1 else 0.0
-    if not all(0 < v < r for r, v in values.items()):
+    values = discounts({r["count"]: r.n for r in few})  # at most six rows
+    if not values:
         return lambda count: count - 0.5
-    table = F.array(*[F.lit(values[r]) for r in sorted(values)])
+    table = F.array(*[F.lit(v) for v in values])
     return lambda count: F.coalesce(F.get(table, count.cast("int") - 1), count.cast("double"))
 
 
@@ -118,24 +115,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     a smoothed unigram model, ``score`` that of the backoff model, both in log10.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    keyed = docs.select("doc_id", held_out.alias("held_out"), "text")
-    # A repeated row counts as often in training; its tokens are scored once for each row.
-    tokens = spread_tokens(keyed.select(F.struct("doc_id", F.xxhash64("text").alias("t")).alias("key"),
-                                        (~F.col("held_out")).alias("train"), "text"), order)
-    model = train_model(tokens, order)
-    total, distinct = model[0][0].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    base = F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1)))
-    scores = token_probabilities(tokens, model).groupBy("key").agg(
-        F.count("*").alias("n_tokens"), F.count_if(F.col("count") > 0).alias("n_known"),
-        F.sum(base).alias("base_score"), F.sum(F.log10("p")).alias("score"))
-    copies = keyed.groupBy(F.struct("doc_id", F.xxhash64("text").alias("t")).alias("key"), "held_out").agg(F.count("*").alias("copies"))
-    each = copies.alias("c").join(scores.alias("s"), F.col("c.key").eqNullSafe(F.col("s.key")))
-    share = lambda name: (F.col(name) / F.col("copies")).cast("long").alias(name)
-    return (each.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-            .select(F.col("c.key.doc_id").alias("doc_id"), "held_out", share("n_tokens"), share("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base_score") / F.col("copies")).alias("base_score"),
-                    (F.col("score") / F.col("copies")).alias("score")))
+    words = F.transform(tokenize(F.col("text")), lambda w: F.xxhash64(w))
+    return score_blocks(docs.select("doc_id", held_out.alias("held_out"), words.alias("words")), order)
 
 
 def score_corpus(spark: SparkSession, root: str) -> DataFrame:

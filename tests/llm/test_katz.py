@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import re
 import zlib
@@ -7,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from blazeline.llm import katz
+from blazeline.config import checkpoint_root
+from blazeline.llm import katz, ngram_blocks
 
 
 def documents(spark):
@@ -44,6 +46,70 @@ def test_counts_and_base_scores_match_a_direct_count(spark):
     assert sum(r.score for r in unknown) > 0.9 * sum(r.base_score for r in unknown)  # a better guess for held-out text
 
 
+def backoff_scores(rows, order):
+    """Scores by a direct count of all n-grams, one token at a time."""
+    held_out = lambda r: r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 1
+    def ngrams(text):
+        before = ["\n"] * (order - 1)
+        for w in words(text):
+            yield [(tuple(before[len(before) - k:]), w) for k in range(order)]
+            before = [*before, w][1:] if order > 1 else []
+    counts = [Counter() for _ in range(order)]
+    for r in rows:
+        for grams in [] if held_out(r) else ngrams(r.text):
+            for k, gram in enumerate(grams):
+                counts[k][gram] += 1
+    totals, discounted = [Counter() for _ in range(order)], []
+    for k, seen in enumerate(counts):
+        n = Counter(seen.values())
+        top = 6 * n[6] / n[1]
+        turing = {r: ((r + 1) * n[r + 1] / n[r] - r * top) / (1 - top) if n[r] and top < 1 else 0 for r in range(1, 6)}
+        proper = all(0 < v < r for r, v in turing.items())
+        discounted.append({g: turing.get(c, c) if proper else c - 0.5 for g, c in seen.items()})
+        for (context, _), c in seen.items():
+            totals[k][context] += c
+    p_seen = lambda k, gram: discounted[k][gram] / totals[k][gram[0]]
+    unseen = 1 - sum(p_seen(0, g) for g in counts[0])
+    left, free = [Counter() for _ in range(order)], [Counter() for _ in range(order)]
+    for k in range(1, order):
+        for context, w in counts[k]:
+            left[k][context] += p_seen(k, (context, w))
+            free[k][context] += p_seen(k - 1, (context[1:], w))
+
+    def p(grams):
+        value = p_seen(0, grams[0]) if grams[0] in counts[0] else unseen
+        for k in range(1, order):
+            context = grams[k][0]
+            if grams[k] in counts[k]:
+                value = p_seen(k, grams[k])
+            elif context in totals[k] and 1 - free[k][context] > 1e-12:
+                value *= max(1 - left[k][context], 1e-12) / (1 - free[k][context])
+        return value
+
+    return [(str(r.doc_id), round(sum(math.log10(p(grams)) for grams in ngrams(r.text)), 6)) for r in rows]
+
+
+@pytest.mark.parametrize("order, bucket_tokens", [(1, 5000), (2, 1000), (2, 2_000_000), (3, 3000)])
+def test_scores_match_a_direct_backoff_model(spark, monkeypatch, order, bucket_tokens):
+    monkeypatch.setattr(ngram_blocks, "BUCKET_TOKENS", bucket_tokens)
+    docs = documents(spark)
+    got = [(str(r.doc_id), round(r.score, 6)) for r in katz.score_documents(docs, order).collect()]
+    expected = sorted(backoff_scores(docs.collect(), order))
+    assert [i for i, _ in sorted(got)] == [i for i, _ in expected]
+    assert [s for _, s in sorted(got)] == pytest.approx([s for _, s in expected], abs=2e-6)
+
+
+def test_tables_written_while_scoring_take_few_bytes_for_each_token(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(1000))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "blazeline")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    before = size()
+    assert katz.score_documents(docs).count() == 200
+    assert size() - before < 10 * 200_000
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_probabilities_after_any_context_sum_to_one(spark, order):
     docs = documents(spark).select(F.col("doc_id").alias("key"), F.lit(True).alias("train"), "text")
