@@ -99,7 +99,7 @@ def test_scores_match_a_direct_backoff_model(spark, monkeypatch, order, bucket_t
     assert [s for _, s in sorted(got)] == pytest.approx([s for _, s in expected], abs=2e-6)
 
 
-def test_tables_written_while_scoring_take_few_bytes_for_each_token(spark):
+def test_tables_written_while_scoring_take_less_than_a_byte_for_each_token(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(1000))) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
@@ -107,7 +107,7 @@ def test_tables_written_while_scoring_take_few_bytes_for_each_token(spark):
     size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
     before = size()
     assert katz.score_documents(docs).count() == 200
-    assert size() - before < 10 * 200_000
+    assert size() - before < 200_000  # as many tokens
 
 
 @pytest.mark.parametrize("order", [2, 3])
