@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from blazeline.llm.common import materialize, read_table
 
 CAPACITY = 4096
-END_TOKEN = 2
+ID_BYTES = 4                # pieces travel with their ids as little-endian 32-bit numbers
+END_TOKEN = (2).to_bytes(ID_BYTES, "little")
 TOLERANCE = 1 / 16          # share of a sequence that its class may leave empty
 LEFTOVER_PIECES = 1000      # pieces that one task of the second step gets, about
 CACHED_WORDS = 400_000
@@ -37,9 +39,9 @@ LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
-    ("ids", pa.list_(pa.int32()))])
+    ("ids", pa.binary())])
 PIECES_SQL = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
-              "`offset` long, ids array<int>")
+              "`offset` long, ids binary")
 
 
 class WordTokenizer(dict):
@@ -69,11 +71,11 @@ class WordTokenizer(dict):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = np.array(ids, np.int32).tobytes()
+        found = self[word] = np.array(ids, "<i4").tobytes()
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.int32)
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @functools.cache
@@ -96,12 +98,7 @@ def cut(length: int, capacity: int = CAPACITY, tolerance: float = TOLERANCE) ->
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[] for _ in PIECES]
-    ids = columns.pop()
-    ends = np.cumsum([0, *map(len, ids)])
-    flat = np.concatenate([np.empty(0, np.int32), *ids])
-    arrays = [pa.array(c, f.type) for c, f in zip(columns, PIECES)]
-    return pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                                      schema=PIECES)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
 
 def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
@@ -109,15 +106,15 @@ def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     tokens = 0
     for row in rows:
         held.append(row)
-        tokens += len(row[-1]) + 16
+        tokens += len(row[-1]) // ID_BYTES + 16
         if tokens > BATCH_TOKENS:
             yield _batch(held)
             held, tokens = [], 0
     yield _batch(held)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of every document of ``docs`` (``doc_id``, ``text``), with its ids.
+def place_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """One row per piece of every document of ``docs`` (``doc_id``, ``text``), with its ids as bytes.
 
     ``start`` is the piece's place in its document, ``offset`` its place in sequence
     ``sequence_id``; offsets are gapless from 0. A null text is an empty one, which
@@ -132,17 +129,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
             full = 0
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                    ids = np.append(tokenizer.encode(text.as_py() or ""), np.int32(END_TOKEN))
-                    start = 0
-                    for length, k in cut(len(ids), capacity):
+                    ids = tokenizer.encode(text.as_py() or "") + END_TOKEN
+                    total, start = len(ids) // ID_BYTES, 0
+                    for length, k in cut(total, capacity):
                         waiting = bins.setdefault(k, [])
-                        waiting.append((doc_id, start, length, len(ids), ids[start:start + length]))
+                        waiting.append((doc_id, start, length, total, ids[start * ID_BYTES:(start + length) * ID_BYTES]))
                         start += length
                         if len(waiting) == k:
                             offset = 0
                             for *head, piece in waiting:
                                 yield *head, worker + full, offset, piece
-                                offset += len(piece)
+                                offset += len(piece) // ID_BYTES
                             full += 1
                             waiting.clear()
             for waiting in bins.values():
@@ -157,13 +154,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         def rows() -> Iterator[tuple]:
             sequence = offset = 0
             for batch in batches:
-                heads = zip(*[batch[c].to_pylist() for c in ("doc_id", "start", "length", "doc_tokens")])
-                for (doc_id, start, length, total), ids in zip(heads, batch["ids"]):
-                    ids = ids.values.to_numpy()
+                columns = [batch[c].to_pylist() for c in ("doc_id", "start", "length", "doc_tokens", "ids")]
+                for doc_id, start, length, total, ids in zip(*columns):
                     while length:
                         n = min(length, capacity - offset)
-                        yield doc_id, start, n, total, worker + sequence, offset, ids[:n]
-                        ids, start, length, offset = ids[n:], start + n, length - n, offset + n
+                        yield doc_id, start, n, total, worker + sequence, offset, ids[:n * ID_BYTES]
+                        ids, start, length, offset = ids[n * ID_BYTES:], start + n, length - n, offset + n
                         if offset == capacity:
                             sequence, offset = sequence + 1, 0
 
@@ -177,16 +173,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     return pieces.where("sequence_id is not null").unionByName(chained)
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the ids of each piece by their CRC-32 as little-endian 32-bit numbers."""
-    import zlib
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """The rows of :func:`place_pieces`, with the ids as an array of numbers."""
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            crc = [zlib.crc32(ids.values.to_numpy()) for ids in batch["ids"]]
-            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(crc, pa.int64()))
+            ids = [np.frombuffer(x.as_py(), "<i4") for x in batch["ids"]]
+            yield batch.drop_columns("ids").append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    return pieces.mapInArrow(check, PIECES_SQL.replace("ids array<int>", "ids_crc32 long"))
+    return place_pieces(docs, tokenizer_path, capacity).mapInArrow(spell_out, PIECES_SQL.replace("binary", "array<int>"))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace the ids of each piece, bytes or numbers, by their CRC-32 as little-endian 32-bit numbers."""
+    ids = F.col("ids")
+    if pieces.schema["ids"].dataType != BinaryType():
+        # Hexadecimal digits start with the highest byte, so each number's bytes are turned round.
+        digits = F.transform(ids, lambda i: F.lpad(F.hex(i.cast("long")), 8, "0"))
+        ids = F.unhex(F.array_join(F.transform(digits, lambda d: F.concat(*[F.substring(d, k, 2) for k in (7, 5, 3, 1)])), ""))
+    return pieces.withColumn("ids_crc32", F.crc32(ids)).drop("ids")
 
 
 def pack_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -199,5 +203,5 @@ def pack_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None
 
 def pack_table(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return with_checksums(pack_documents(docs, path)).select(
+    return with_checksums(place_pieces(docs, path)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
