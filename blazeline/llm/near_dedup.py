@@ -170,22 +170,95 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(broadcast_if_small(met.select(F.col("id").alias(side), F.col("n").alias(f"_{side}"))), side)
     first = F.struct("_a", "a") >= F.struct("_b", "b")
-    parts = F.ceil(F.greatest("_a", "_b") / SPOKES_PER_TEXT)
-    spoke = F.when(first, F.col("b")).otherwise(F.col("a"))
-    dealt = materialize(pairs.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"), spoke.alias("spoke"),
-                                     F.pmod(F.xxhash64(spoke), parts).alias("part")), "candidate-stars")
+    dealt = pairs.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"),
+                         F.when(first, F.col("b")).otherwise(F.col("a")).alias("spoke"), F.greatest("_a", "_b").alias("n"))
+    return _stars(texts, dealt).mapInArrow(_similar_batches, "a long, b long")
+
+
+def _stars(texts: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Texts of ``spokes(hub, spoke, n, ...)`` behind the text of their hub, whose ``spoke`` is null.
+
+    A hub with many spokes, of which ``n`` tells the number, is dealt over several parts.
+    """
+    part = F.pmod(F.xxhash64("spoke"), F.ceil(F.col("n") / SPOKES_PER_TEXT))
+    dealt = materialize(spokes.withColumn("part", part).drop("n"), "candidate-stars")
     heads = dealt.select("hub", "part").distinct()
-    rows = texts.join(broadcast_if_small(dealt), F.col("id") == F.col("spoke")).select("hub", "part", "spoke", "text").unionByName(
-        texts.join(broadcast_if_small(heads), F.col("id") == F.col("hub"))
-        .select("hub", "part", F.lit(None).cast("long").alias("spoke"), "text"))
-    return (rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
-            .mapInArrow(_similar_batches, "a long, b long"))
+    rows = texts.join(broadcast_if_small(dealt), F.col("id") == F.col("spoke")).drop("id").unionByName(
+        texts.join(broadcast_if_small(heads), F.col("id") == F.col("hub")).drop("id"), allowMissingColumns=True)
+    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "spoke")
+
+
+def numbered(shingles: np.ndarray) -> np.ndarray:
+    """Shingles with each repeat made a value of its own, so that multisets become sets; sorted."""
+    ordered = np.sort(shingles)
+    repeat = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return np.sort(_mix(ordered + repeat.astype(np.uint64) * _GOLDEN))
+
+
+def rare_prefix(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The first of the ``numbered`` shingles, those that are not in ``common`` ahead of the others.
+
+    Two texts that are similar enough share one of these, whatever ``common`` is.
+    """
+    ordered = shingles[np.argsort(np.isin(shingles, common), kind="stable")]
+    return ordered[:int(len(ordered) * (1 - SIMILARITY) + 1 + 1e-6)]
+
+
+def _prefix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle in the prefix of each spoke, with its place there.
+
+    ``size`` is the number of shingles in the text, and ``own`` of those that its hub lacks.
+    """
+    common = np.empty(0, np.uint64)
+    for batch in batches:
+        rows, found, sizes, own = [], [np.empty(0, np.uint64)], [], []
+        for row, (spoke, text) in enumerate(zip(batch["spoke"].to_pylist(), batch["text"])):
+            shingles = numbered(shingle_hashes(text.as_py()))
+            if spoke is None:
+                common = shingles
+            else:
+                rows.append(row)
+                found.append(rare_prefix(shingles, common))
+                sizes.append(len(shingles))
+                own.append(len(shingles) - int(np.isin(shingles, common).sum()))
+        counts = [len(prefix) for prefix in found[1:]]
+        keys = batch.select(["hub", "spoke", "component", "strays"]).take(pa.array(np.repeat(np.array(rows, np.int64), counts)))
+        place = np.concatenate([np.arange(n) for n in [0, *counts]]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [*keys.columns, pa.array(np.concatenate(found).view(np.int64)), pa.array(place),
+             *(pa.array(np.repeat(np.array(numbers, np.int32), counts)) for numbers in (sizes, own))],
+            names=["hub", "id", "component", "strays", "shingle", "place", "size", "own"])
+
+
+def pairs_in_crowds(texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different components in a crowd that may be similar; none that is gets lost.
+
+    Most texts of a crowd share what its hub says, so their own shingles come first. Two texts
+    meet at a shingle of both prefixes if those from there on suffice for the least similarity,
+    and so do those that the hub has and lacks, each taken from the text with fewer of them.
+    A text too far from the hub has so many of its own that it only meets others that share them.
+    """
+    sizes = crowds.groupBy("hub").agg(F.count("*").alias("n"))
+    spokes = crowds.join(sizes, "hub").withColumnRenamed("id", "spoke")
+    prefixes = materialize(_stars(texts, spokes).mapInArrow(
+        _prefix_batches, "hub long, id long, component long, strays boolean, shingle long, place int, size int, own int"), "crowd-prefixes")
+    one, other = prefixes.where("strays").alias("one"), prefixes.alias("other")
+
+    def fewer(number: str) -> Column:
+        return F.least(*[F.expr(number.format(side)) for side in ("one", "other")])
+
+    most = F.least(fewer("{0}.size - {0}.place"), fewer("{0}.own") + fewer("{0}.size - {0}.own"))
+    enough = most * (1 + SIMILARITY) >= (F.col("one.size") + F.col("other.size")) * SIMILARITY - 1e-6
+    return (one.join(other, (F.col("one.hub") == F.col("other.hub")) & (F.col("one.shingle") == F.col("other.shingle"))
+                     & (F.col("one.component") != F.col("other.component"))
+                     & (~F.col("other.strays") | (F.col("one.id") < F.col("other.id"))) & enough)
+            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
 
 
 def near_duplicate_texts(texts: DataFrame) -> DataFrame:
     """``(id, component)`` of the distinct ``texts(id, text)`` that have a near duplicate."""
     bands = materialize(texts.mapInArrow(_band_batches, "block long, id long"), "signature-bands")
-    return components_in_blocks(bands, lambda pairs: similar_pairs(texts, pairs))
+    return components_in_blocks(bands, lambda pairs: similar_pairs(texts, pairs), meet=lambda crowds: pairs_in_crowds(texts, crowds))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -76,3 +76,41 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id: r.group_id for r in got} == expected | blank
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
     assert near_dedup.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_similar_texts_share_a_shingle_of_their_prefixes():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        one = rng.integers(0, 60, 80).astype(np.uint64)
+        other = np.concatenate([one[rng.integers(0, 12):], rng.integers(0, 60, rng.integers(0, 9)).astype(np.uint64)])
+        common = near_dedup.numbered(rng.choice(one, 50))
+        if near_dedup.overlap(Counter(one.tolist()), Counter(other.tolist())) >= near_dedup.SIMILARITY:
+            prefixes = [near_dedup.rare_prefix(near_dedup.numbered(x), common) for x in (one, other)]
+            assert len(np.intersect1d(*prefixes))
+
+
+def test_crowds_of_texts_apart_form_few_pairs(spark, monkeypatch):
+    # Invented texts: versions of one, each with other words replaced; some have a closer copy.
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    texts = [" ".join(base)]
+    for i in range(400):
+        words = list(base)
+        for spot in rng.sample(range(0, 150, 5), 3 + i % 6):
+            words[spot] = f"new{rng.random()}"
+        texts.append(" ".join(words))
+        if i % 10 == 9:
+            texts.append(" ".join([*words[:-1], "end"]))
+    counts = [Counter(near_dedup.shingle_hashes(text).tolist()) for text in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2)
+             if near_dedup.overlap(counts[a], counts[b]) >= near_dedup.SIMILARITY]
+    compared, verify = [], near_dedup.similar_pairs
+
+    def count_pairs(texts, pairs):
+        compared.append(pairs.count())
+        return verify(texts, pairs)
+
+    monkeypatch.setattr(near_dedup, "similar_pairs", count_pairs)
+    got = near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == brute_components(range(len(texts)), links)
+    assert sum(compared) < 20 * len(texts), compared
